@@ -102,3 +102,32 @@ def with_arrays(plan: DataFrame, samples: DataFrame, extra: tuple[str, ...] = ()
     narrow side is shuffled for this join.
     """
     return plan.join(samples.select("sample_id", "input_ids", *extra), "sample_id")
+
+
+def masked_split(c: Corpus, split_name: str | None = None, epoch: int = 0, p=MASK_PROB) -> DataFrame:
+    """Split samples masked at ``epoch``: ``(sample_id, split, epoch, input_ids, labels, actions)``."""
+    from seqprep.operators import masking
+
+    plan = c.split_plan()
+    if split_name is not None:
+        plan = plan.where(F.col("split") == split_name)
+    rows = with_arrays(plan, c.samples()).withColumn("epoch", F.lit(epoch))
+    v = c.vocab
+    out = masking.mask_tokens(rows, v.vocab_size, v.pad_id, v.mask_id, p, SEED, with_actions=True)
+    return out.select("sample_id", "split", "epoch", "input_ids", "labels", "actions")
+
+
+def selected_positions(masked: DataFrame) -> DataFrame:
+    """One row per selected position: label, corrupted id, action and context.
+
+    ``context_id`` is the corrupted id before the position, or -1 at
+    position 0, so a label never leaks into its own context.
+    """
+    z = F.arrays_zip(F.col("input_ids").alias("x"), F.col("labels").alias("y"), F.col("actions").alias("a"))
+    prev = F.when(F.col("pos") == 0, F.lit(-1)).otherwise(F.get(F.col("input_ids"), F.col("pos") - 1))
+    ex = masked.select("sample_id", "epoch", "input_ids", F.posexplode(z).alias("pos", "z"))
+    ex = ex.where(F.col("z.y") != -100)
+    return ex.select(
+        "sample_id", F.col("epoch").cast("int").alias("epoch"), F.col("pos").cast("int").alias("pos"),
+        F.col("z.y").alias("label"), F.col("z.x").alias("input_id"), F.col("z.a").alias("action"), prev.cast("int").alias("context_id"),
+    )
