@@ -70,18 +70,19 @@ def steps_per_split(plan: DataFrame) -> DataFrame:
     return plan.groupBy("split").agg(F.count_distinct("step").alias("n_steps"))
 
 
-def expand_epochs(plan: DataFrame, epochs: int = 10, eval_every: int = 5, eval_split: str = "test") -> DataFrame:
+def expand_epochs(plan: DataFrame, epochs: int = 10, eval_every: int = 5, eval_split: str = "test", start_epoch: int = 0) -> DataFrame:
     """Repeat the batch plan per epoch and number steps globally.
 
     Each epoch has the same order.  ``global_step = epoch * S + step`` with S
     the split's number of kept steps.  Rows of ``eval_split`` appear only in
     epochs where ``(epoch + 1) % eval_every == 0``.  The per-split step table
-    has one row per split and is broadcast.
+    has one row per split and is broadcast.  ``start_epoch`` resumes a run:
+    earlier epochs are not generated at all.
     """
-    if epochs < 1:
-        raise ValueError("epochs must be at least 1")
+    if epochs < 1 or not 0 <= start_epoch < epochs:
+        raise ValueError("need 0 <= start_epoch < epochs")
     s = F.broadcast(steps_per_split(plan))
-    all_epochs = F.sequence(F.lit(0), F.lit(epochs - 1))
+    all_epochs = F.sequence(F.lit(start_epoch), F.lit(epochs - 1))
     visible = F.when(
         F.col("split") == eval_split,
         F.filter(all_epochs, lambda e: (e + 1) % eval_every == 0),

@@ -96,3 +96,28 @@ def mask_tokens(
     if with_actions:
         out = out.withColumn("actions", F.transform("_m", lambda m: m["action"]))
     return out.drop("_m", "_prefix")
+
+
+ACTIONS = ("none", "mask", "random", "keep")
+
+
+def position_actions(df: DataFrame, pad_id: int, mask_id: int, p=0.15, seed: int = 42, epoch_col: str | None = "epoch") -> DataFrame:
+    """One row per real position with the drawn branch, without rebuilding arrays.
+
+    Same draws as :func:`mask_tokens`, but on exploded positions, where the
+    digest and comparisons run in generated code.  For reports that only
+    count; ``eligible`` is False for pad and mask ids.
+    """
+    epoch = F.col(epoch_col) if epoch_col and epoch_col in df.columns else F.lit(0)
+    keep = [c for c in df.columns if c != "input_ids"]
+    ex = df.select(*keep, F.posexplode("input_ids").alias("pos", "t"))
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("mask"), epoch.cast("string"), F.col("sample_id").cast("string"), F.col("pos").cast("string")))
+    eligible = F.col("t").isNotNull() & (F.col("t") != pad_id) & (F.col("t") != mask_id)
+    ex = ex.withColumn("eligible", eligible).withColumn("_h", h)
+    action = (
+        F.when(~F.col("eligible") | (_u(F.col("_h"), 1) >= F.lit(draws.threshold(p))), F.lit("none"))
+        .when(_u(F.col("_h"), 2) < F.lit(draws.threshold(MASK_SHARE)), F.lit("mask"))
+        .when(_u(F.col("_h"), 2) < F.lit(draws.threshold(MASK_OR_RANDOM_SHARE)), F.lit("random"))
+        .otherwise(F.lit("keep"))
+    )
+    return ex.withColumn("action", action).drop("_h")

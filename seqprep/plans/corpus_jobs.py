@@ -6,7 +6,7 @@ returns a DataFrame; nothing is collected except the one-row dictionary check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqprep.functions import cells as C
@@ -355,3 +355,51 @@ def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("size").alias("avg_length"),
         F.count_if(F.col("kind") == "study").alias("n_studies"),
     )
+
+
+TOP_TOKENS = 100
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_top_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most frequent ids of the usable corpus with their counts.
+
+    Usable ids lie in [0, V), so the per-id count table never exceeds the
+    vocabulary: each task keeps at most V partial counts, which bounds memory
+    whatever the corpus size, and the counts are exact (zero error).
+    """
+    c = Corpus.open(spark, tables_dir)
+    ids = c.samples().select(F.explode("input_ids").alias("token_id"))
+    counts = ids.groupBy("token_id").agg(F.count(F.lit(1)).alias("est_count"))
+    # at most V rows: ranking them in one task is bounded by the vocabulary
+    w = Window.orderBy(F.desc("est_count"), F.asc("token_id"))
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= TOP_TOKENS)
+    return ranked.select(F.col("rank").cast("int"), F.col("token_id").cast("int"), F.col("est_count").cast("long"))
+
+
+def approx_distinct_tokens_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct genes per study estimated with HyperLogLog++ (1% relative error)."""
+    c = Corpus.open(spark, tables_dir)
+    s = c.samples()
+    est = s.select("study_id", F.explode("input_ids").alias("id")).groupBy("study_id").agg(
+        F.approx_count_distinct("id", 0.01).alias("est_distinct")
+    )
+    n = c.narrow_samples().groupBy("study_id").agg(F.count(F.lit(1)).alias("n_cells"))
+    return n.join(est, "study_id").select("study_id", "n_cells", F.col("est_distinct").cast("long"))
+
+
+def length_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of uncut cell sizes per study and overall."""
+    raw = read_table(spark, tables_dir, "cell_corpus")
+    per_row = raw.select("cell_id", "delivered_at", "study_id", F.size("input_ids").alias("size"))
+    cur = per_row.groupBy("cell_id").agg(
+        F.max_by("study_id", "delivered_at").alias("study_id"), F.max_by("size", "delivered_at").alias("size")
+    ).where(F.col("size").isNotNull())
+
+    def agg(df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("size", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"))
+
+    by_study = agg(cur.groupBy("study_id"))
+    overall = agg(cur.groupBy()).select(F.lit(None).cast("long").alias("study_id"), "n", "q")
+    both = by_study.unionByName(overall)
+    return both.select("study_id", "n", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
