@@ -291,27 +291,35 @@ def device_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mask_summary_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Real, padded and masked token counts per split: 90/10 split, 16 per batch, one device, 15%."""
+    """Real, padded and masked token counts per split: 90/10 split, 16 per batch, one device, 15%.
+
+    Padding comes from the narrow batch plan (batch width minus length);
+    the mask branches are counted from the keyed draws on exploded real
+    positions, so no padded or masked array is built.
+    """
     from seqprep.operators import masking
 
     c = Corpus.open(spark, tables_dir)
     v = c.vocab
     plan = batching.add_batch_width(batching.assign_batches(c.split_plan(), 16, 1))
-    rows = batching.pad_batches(_join_arrays(plan, c), v.pad_id)
-    rows = masking.mask_tokens(rows, v.vocab_size, v.pad_id, v.mask_id, "0.15", SEED, with_actions=True)
-
-    def n_action(a: str):
-        return F.sum(F.size(F.filter("actions", lambda x: x == a))).cast("long")
-
-    return rows.groupBy("split").agg(
+    sizes = plan.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_samples"),
         F.count_distinct("step").alias("n_batches"),
         F.sum("length").cast("long").alias("n_tokens"),
-        F.sum(F.size("input_ids") - F.col("length")).cast("long").alias("n_pad"),
-        F.sum(F.size(F.filter("actions", lambda x: x != "none"))).cast("long").alias("n_selected"),
-        n_action("mask").alias("n_mask"),
-        n_action("random").alias("n_random"),
-        n_action("keep").alias("n_kept"),
+        F.sum(F.col("width") - F.col("length")).cast("long").alias("n_pad"),
+    )
+    rows = _join_arrays(plan.select("sample_id", "split"), c)
+    a = F.col("action")
+    drawn = masking.position_actions(rows, v.pad_id, v.mask_id, "0.15", SEED, epoch_col=None).groupBy("split").agg(
+        F.count_if(a != "none").alias("n_selected"),
+        F.count_if(a == "mask").alias("n_mask"),
+        F.count_if(a == "random").alias("n_random"),
+        F.count_if(a == "keep").alias("n_kept"),
+    )
+    out = sizes.join(drawn, "split", "left")
+    return out.select(
+        "split", "n_samples", "n_batches", "n_tokens", "n_pad",
+        *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in ("n_selected", "n_mask", "n_random", "n_kept")],
     )
 
 
@@ -345,7 +353,7 @@ def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     is_cell = F.col("kind") == "cell"
     return both.agg(
         F.sum("copies").cast("long").alias("n_rows"),
-        F.sum(F.col("copies") - 1).cast("long").alias("n_exact_repeats"),
+        (F.sum("copies") - F.sum("n_versions")).cast("long").alias("n_exact_repeats"),
         F.count_if(is_cell).alias("n_cells"),
         F.count_if(F.col("n_versions") > 1).alias("n_redelivered"),
         F.count_if(F.col("usable")).alias("n_usable"),
