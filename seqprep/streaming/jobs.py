@@ -33,7 +33,8 @@ def corpus_profile_stream(spark: SparkSession, source: str, out: str, files_per_
     A later delivery replaces the earlier version; exact repeats change nothing.
     """
     s = _read(spark, CELL_CORPUS, source, files_per_trigger)
-    size = F.least(F.size("input_ids"), F.lit(C.MAX_LENGTH)).cast("int")
+    # least() skips NULL, so a null array must stay NULL explicitly
+    size = F.when(F.col("input_ids").isNotNull(), F.least(F.size("input_ids"), F.lit(C.MAX_LENGTH))).cast("int")
     per_cell = s.select("cell_id", "delivered_at", size.alias("size")).groupBy("cell_id").agg(
         F.max_by("size", "delivered_at").alias("size"), F.max("delivered_at").alias("delivered_at")
     )
