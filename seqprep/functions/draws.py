@@ -26,6 +26,24 @@ def threshold(p) -> int:
     return (frac.numerator * TWO_32) // frac.denominator
 
 
+def hex_threshold(p) -> str:
+    """The threshold of ``p`` as 8 lowercase hex digits.
+
+    Fixed-width lowercase hex strings sort like the numbers they encode, so
+    ``substring(digest, 1, 8) < hex_threshold(p)`` tests ``u1 < floor(p * 2**32)``
+    without converting the digest to a number.
+    """
+    t = threshold(p)
+    return "1" + "0" * 8 if t >= TWO_32 else format(t, "08x")
+
+
+def below(hex_digest: Column, which: int, p) -> Column:
+    """``u_which < floor(p * 2**32)`` by comparing hex digits."""
+    h = hex_threshold(p)
+    part = F.substring(hex_digest, 1 + 8 * (which - 1), 8)
+    return F.lit(True) if len(h) > 8 else part < F.lit(h)
+
+
 def key(*parts) -> Column:
     """The draw key: parts joined by ':' (numbers in decimal)."""
     cols = [p if isinstance(p, Column) else F.lit(str(p)) for p in parts]

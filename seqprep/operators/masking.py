@@ -42,10 +42,6 @@ def corrupt(
     is part of every position's key.  u2 and u3 are only computed at
     selected positions.
     """
-    sel_cut = F.lit(draws.threshold(p))
-    mask_cut = F.lit(draws.threshold(MASK_SHARE))
-    random_cut = F.lit(draws.threshold(MASK_OR_RANDOM_SHARE))
-
     def outcome(x: Column, i: Column) -> Column:
         # One pass per position.  The CASE branches are evaluated lazily, so
         # an unselected position (most of them) costs a single digest.
@@ -53,10 +49,10 @@ def corrupt(
         none = F.struct(x.alias("input_id"), F.lit(IGNORE_LABEL).alias("label"), F.lit("none").alias("action"))
         eligible = x.isNotNull() & (x != pad_id) & (x != mask_id)
         return (
-            F.when(~eligible | (_u(h, 1) >= sel_cut), none)
-            .when(_u(h, 2) < mask_cut, F.struct(F.lit(mask_id).alias("input_id"), x.alias("label"), F.lit("mask").alias("action")))
+            F.when(~eligible | ~draws.below(h, 1, p), none)
+            .when(draws.below(h, 2, MASK_SHARE), F.struct(F.lit(mask_id).alias("input_id"), x.alias("label"), F.lit("mask").alias("action")))
             .when(
-                _u(h, 2) < random_cut,
+                draws.below(h, 2, MASK_OR_RANDOM_SHARE),
                 F.struct((_u(h, 3) % vocab_size).cast("int").alias("input_id"), x.alias("label"), F.lit("random").alias("action")),
             )
             .otherwise(F.struct(x.alias("input_id"), x.alias("label"), F.lit("keep").alias("action")))
@@ -115,9 +111,9 @@ def position_actions(df: DataFrame, pad_id: int, mask_id: int, p=0.15, seed: int
     eligible = F.col("t").isNotNull() & (F.col("t") != pad_id) & (F.col("t") != mask_id)
     ex = ex.withColumn("eligible", eligible).withColumn("_h", h)
     action = (
-        F.when(~F.col("eligible") | (_u(F.col("_h"), 1) >= F.lit(draws.threshold(p))), F.lit("none"))
-        .when(_u(F.col("_h"), 2) < F.lit(draws.threshold(MASK_SHARE)), F.lit("mask"))
-        .when(_u(F.col("_h"), 2) < F.lit(draws.threshold(MASK_OR_RANDOM_SHARE)), F.lit("random"))
+        F.when(~F.col("eligible") | ~draws.below(F.col("_h"), 1, p), F.lit("none"))
+        .when(draws.below(F.col("_h"), 2, MASK_SHARE), F.lit("mask"))
+        .when(draws.below(F.col("_h"), 2, MASK_OR_RANDOM_SHARE), F.lit("random"))
         .otherwise(F.lit("keep"))
     )
     return ex.withColumn("action", action).drop("_h")
