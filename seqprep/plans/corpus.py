@@ -99,9 +99,12 @@ def with_arrays(plan: DataFrame, samples: DataFrame, extra: tuple[str, ...] = ()
     """Join narrow plan rows back to the samples' arrays on ``sample_id``.
 
     The samples are already hash partitioned by ``sample_id``, so only the
-    narrow side is shuffled for this join.
+    narrow side is shuffled for this join.  The hint builds the hash table
+    from the narrow rows in each partition: the arrays are neither broadcast
+    nor sorted, and the per-token work after the join keeps the arrays'
+    partitioning and parallelism.
     """
-    return plan.join(samples.select("sample_id", "input_ids", *extra), "sample_id")
+    return plan.hint("shuffle_hash").join(samples.select("sample_id", "input_ids", *extra), "sample_id")
 
 
 def masked_split(c: Corpus, split_name: str | None = None, epoch: int = 0, p=MASK_PROB) -> DataFrame:

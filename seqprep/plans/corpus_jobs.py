@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seqprep.functions import cells as C
 from seqprep.operators import batching, cells, split
 from seqprep.operators.cells import CELL_COLUMNS
+from seqprep.plans.corpus import with_arrays
 from seqprep.plans.corpus import RUN_BATCH_SIZE, RUN_EPOCHS, RUN_EVAL_EVERY, RUN_MICROBATCH_SIZE, RUN_WORLD_SIZE, SEED, TEST_SIZE, Corpus
 from seqprep.sources.tables import read_table
 from seqprep.sources.vocab import vocab_summary
@@ -73,7 +74,7 @@ def pad_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _join_arrays(plan: DataFrame, c: Corpus) -> DataFrame:
-    return plan.join(c.samples().select("sample_id", "input_ids"), "sample_id")
+    return with_arrays(plan, c.samples())
 
 
 def mask_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
