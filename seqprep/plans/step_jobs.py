@@ -164,7 +164,8 @@ def lr_schedule_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = S.epoch0_steps(clean).join(_runs(spark, tables_dir).select("run_id", "max_epochs"), "run_id")
     totals = totals.select("run_id", (F.col("max_epochs") * F.col("S")).alias("T"))
     rows = clean.where(F.col("lr").isNotNull()).join(totals, "run_id", "left")
-    f = F.col("step") / F.col("T")
+    # a run without epoch-0 steps has no schedule length: no expectation
+    f = F.when(F.col("T") > 0, F.col("step") / F.col("T"))
     expected = F.when(f < LR_WARMUP, LR_PEAK * f / LR_WARMUP).otherwise(
         LR_PEAK * (1 - (1 - LR_FINAL_SHARE) * (f - LR_WARMUP) / (1 - LR_WARMUP))
     )
