@@ -97,3 +97,44 @@ def test_arrow_corpus_both_framings_several_tasks(spark):
     got = sorted(df.collect(), key=lambda r: r.sample_id)
     assert [r.sample_id for r in got] == list(range(len(want)))
     assert [r.input_ids for r in got] == want
+
+
+def test_incremental_counts_equal_a_one_shot_fit(spark):
+    import hashlib
+    from collections import Counter
+
+    from seqprep.plans.model_jobs import incremental_token_model_update
+
+    V = 12
+    base = tempfile.mkdtemp(prefix="incr-model-")
+    d = spark.createDataFrame([("<pad>", 0), ("<mask>", 1)] + [(f"g{i}", i) for i in range(2, V)], "token string, token_id int")
+    d.write.parquet(f"{base}/token_dictionary.parquet")
+    # made-up deliveries: before and after the start day, replacements, a repeat, a bad version
+    rows = [
+        (1, [2, 3, 4], 3, 1, "x", "a", "2026-02-01 10:00:00"),
+        (2, [5, 6], 2, 1, "x", "a", "2026-02-02 10:00:00"),
+        (2, [5, 6], 2, 1, "x", "a", "2026-02-02 10:00:00"),
+        (3, [7, 8, 9], 3, 2, "x", "a", "2026-02-03 10:00:00"),
+        (1, [4, 3, 2, 11], 4, 1, "x", "b", "2026-03-05 10:00:00"),
+        (3, [7, 99], 2, 2, "x", "b", "2026-03-06 10:00:00"),
+        (4, [2, 2, 10], 3, 2, "x", "b", "2026-03-06 11:00:00"),
+        (2, [6, 5, 4], 3, 1, "x", "c", "2026-01-15 10:00:00"),
+        (5, [3, 4], 2, 2, "x", "c", "2026-03-07 10:00:00"),
+    ]
+    cells(spark, rows).write.parquet(f"{base}/cell_corpus.parquet")
+    got = {(r.context, r.token_id): r["count"] for r in incremental_token_model_update(spark, base).collect()}
+
+    latest = {}
+    for cid, ids, length, *_rest, ts in rows:
+        if cid not in latest or ts > latest[cid][1]:
+            latest[cid] = (ids, ts, length)
+    want = Counter()
+    for cid, (ids, _ts, length) in latest.items():
+        usable = ids and all(i is not None and 0 <= i < V for i in ids) and (length is None or length == len(ids))
+        u1 = int(hashlib.md5(f"42:split:{cid}".encode()).hexdigest()[:8], 16)
+        if not usable or u1 < 429496729:
+            continue
+        for pos, t in enumerate(ids[:2048]):
+            want[(-1 if pos == 0 else ids[pos - 1], t)] += 1
+            want[(None, t)] += 1
+    assert got == dict(want)
