@@ -58,7 +58,7 @@ def speed_monitor(clean: DataFrame, runs: DataFrame, window: int = 500) -> DataF
     Rows of a run are ordered by step with 0-based index k.  samples_per_sec
     is the samples of rows k-w+1..k over ts_k - ts_(k-w); NULL for k < w or
     when no time passed.  ``eta_sec = (total_steps - step - 1) * (ts_k - ts_0) / k``
-    with ``total_steps = max_epochs * S``; NULL at k = 0 and floored at 0.
+    with ``total_steps = max_epochs * S``; NULL at k = 0 or for an unknown run, and floored at 0.
     The sliding frame holds ``window`` rows; Spark spills a long run's rows
     to disk rather than holding them in memory.
     """
@@ -76,5 +76,5 @@ def speed_monitor(clean: DataFrame, runs: DataFrame, window: int = 500) -> DataF
     rows = rows.join(totals, "run_id", "left")
     elapsed = seconds_between(F.col("ts"), F.col("ts_0"))
     eta = (F.col("total_steps") - F.col("step") - 1) * elapsed / F.col("k")
-    eta = F.when(F.col("k") == 0, F.lit(None).cast("double")).otherwise(F.greatest(eta, F.lit(0.0)))
+    eta = F.when(F.col("k") == 0, F.lit(None).cast("double")).otherwise(F.when(eta < 0, 0.0).otherwise(eta))
     return rows.select("run_id", "step", "ts", sps.alias("samples_per_sec"), "total_steps", eta.alias("eta_sec"))

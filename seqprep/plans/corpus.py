@@ -75,6 +75,7 @@ class Corpus:
             "cell_id",
             "delivered_at",
             "study_id",
+            "tissue",
             C.usable(ids, F.col("length"), self.vocab.vocab_size).alias("usable"),
             F.least(F.size(ids), F.lit(MAX_LENGTH)).cast("int").alias("cut_length"),
         )
@@ -82,8 +83,9 @@ class Corpus:
             F.max_by("usable", "delivered_at").alias("usable"),
             F.max_by("cut_length", "delivered_at").alias("length"),
             F.max_by("study_id", "delivered_at").alias("study_id"),
+            F.max_by("tissue", "delivered_at").alias("tissue"),
         )
-        return latest.where(F.col("usable")).select(F.col("cell_id").alias("sample_id"), "length", "study_id")
+        return latest.where(F.col("usable")).select(F.col("cell_id").alias("sample_id"), "length", "study_id", "tissue")
 
     def split_plan(self, carry: tuple[str, ...] = ("length",)) -> DataFrame:
         """Narrow ``(sample_id, split, ord, length)`` rows of the exact split."""

@@ -29,8 +29,9 @@ def latest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current cell with the first problem that keeps the model from taking it."""
     c = Corpus.open(spark, tables_dir)
-    v = cells.validate_samples(c.current(), c.vocab.vocab_size)
-    return v.select("cell_id", "study_id", "source_file", "n_ids", "length", "problem")
+    # judged where each row is read, so the latest delivery is chosen without moving its ids
+    v = cells.validate_samples(c.raw(), c.vocab.vocab_size).drop("input_ids", "tissue")
+    return cells.latest_cells(v).select("cell_id", "study_id", "source_file", "n_ids", "length", "problem")
 
 
 def project_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,8 +166,7 @@ def split_balance_by_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cells_by_tissue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable cells, test share and tokens per cleaned tissue label."""
     c = Corpus.open(spark, tables_dir)
-    tissue = c.samples().select("sample_id", C.clean_tissue(F.col("tissue")).alias("tissue"))
-    rows = c.split_plan().join(tissue, "sample_id")
+    rows = c.split_plan(("length", "tissue")).withColumn("tissue", C.clean_tissue(F.col("tissue")))
     g = rows.groupBy("tissue").agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.count_if(F.col("split") == "test").alias("n_test"),
@@ -202,12 +202,13 @@ def vocab_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     c = Corpus.open(spark, tables_dir)
     v = c.vocab
-    cur = c.current().where(F.col("input_ids").isNotNull())
     odd = F.filter(
         "input_ids",
         lambda x: x.isNotNull() & ((x < 0) | (x >= v.vocab_size) | (x == v.pad_id) | (x == v.mask_id)),
     )
-    hits = cur.select("cell_id", F.explode(odd).alias("id"))
+    # only the odd ids take part in choosing the latest delivery
+    cur = cells.latest_cells(c.raw().select("cell_id", "delivered_at", odd.alias("odd")))
+    hits = cur.select("cell_id", F.explode("odd").alias("id"))
     per_cell = hits.groupBy("id", "cell_id").agg(F.count(F.lit(1)).alias("n"))
     g = per_cell.groupBy("id").agg(F.sum("n").cast("long").alias("n_occurrences"), F.count(F.lit(1)).alias("n_cells"))
     kind = F.when((F.col("id") == v.pad_id) | (F.col("id") == v.mask_id), F.lit("special")).otherwise(F.lit("unknown"))

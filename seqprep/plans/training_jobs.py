@@ -6,6 +6,8 @@ evaluation steps per epoch, 10 epochs, evaluation in epochs 4 and 9.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,18 +48,45 @@ def scan_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SH.scan_shards(spark, path, "test")
 
 
-def prepare_batches(shard_rows: DataFrame, vocab, start_epoch: int = 0) -> DataFrame:
-    """Batch, repeat per epoch, pad and mask shard rows as the reference run does.
+@dataclass(frozen=True)
+class RunSettings:
+    """How a training run batches, repeats and masks its samples."""
+
+    batch_size: int = RUN_BATCH_SIZE
+    world_size: int = RUN_WORLD_SIZE
+    microbatch_size: int | None = RUN_MICROBATCH_SIZE
+    train_batches: int = RUN_TRAIN_BATCHES  # steps per epoch; -1 means the whole split
+    eval_batches: int = RUN_EVAL_BATCHES
+    epochs: int = RUN_EPOCHS
+    eval_every: int = RUN_EVAL_EVERY
+    mask_prob: str = MASK_PROB
+    seed: int = SEED
+
+    def limits(self) -> dict[str, int]:
+        return {"train": self.train_batches, "test": self.eval_batches}
+
+
+def run_shard_rows(spark: SparkSession, path: str, run: RunSettings = RunSettings(), rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """The rows of existing shards that the run's steps reach; later shard folders are not read."""
+    def split_rows(split: str, steps: int) -> DataFrame:
+        rows = SH.scan_shards(spark, path, split)
+        n = steps * run.batch_size * run.world_size
+        return rows if steps < 0 else rows.where((F.col("shard_id") <= n // rows_per_shard) & (F.col("ord") < n))
+
+    return split_rows("train", run.train_batches).unionByName(split_rows("test", run.eval_batches))
+
+
+def prepare_batches(shard_rows: DataFrame, vocab, start_epoch: int = 0, run: RunSettings = RunSettings()) -> DataFrame:
+    """Batch, repeat per epoch, pad and mask shard rows as the run's settings say.
 
     One wide shuffle groups each batch's rows to find its width; the epoch
     copies, padding and masking are narrow after it.
     """
-    limits = {"train": RUN_TRAIN_BATCHES, "test": RUN_EVAL_BATCHES}
-    plan = batching.assign_batches(shard_rows, RUN_BATCH_SIZE, RUN_WORLD_SIZE, RUN_MICROBATCH_SIZE, limits)
+    plan = batching.assign_batches(shard_rows, run.batch_size, run.world_size, run.microbatch_size, run.limits())
     plan = batching.add_batch_width(plan)
-    rows = batching.expand_epochs(plan, RUN_EPOCHS, RUN_EVAL_EVERY, "test", start_epoch)
+    rows = batching.expand_epochs(plan, run.epochs, run.eval_every, "test", start_epoch)
     rows = batching.pad_batches(rows, vocab.pad_id)
-    rows = masking.mask_tokens(rows, vocab.vocab_size, vocab.pad_id, vocab.mask_id, MASK_PROB, SEED)
+    rows = masking.mask_tokens(rows, vocab.vocab_size, vocab.pad_id, vocab.mask_id, run.mask_prob, run.seed)
     return rows.select(
         "sample_id", "split", "ord", F.col("epoch").cast("int").alias("epoch"), "rank", "step", "global_step",
         "slot", "microbatch", "input_ids", "attention_mask", "labels", "length",
@@ -67,7 +96,7 @@ def prepare_batches(shard_rows: DataFrame, vocab, start_epoch: int = 0) -> DataF
 def _shard_rows(spark: SparkSession, c: Corpus, name: str) -> DataFrame:
     path = f"{job_dir(spark, name)}/out"
     build_shards_at(c, path)
-    return SH.scan_shards(spark, path, "train").unionByName(SH.scan_shards(spark, path, "test"))
+    return run_shard_rows(spark, path)
 
 
 def prepare_train_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

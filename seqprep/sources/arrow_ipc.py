@@ -8,6 +8,10 @@ about ``rows_per_partition`` rows, so one large file is read by several
 tasks.  ``sample_id`` is the 0-based row ordinal over files sorted by name,
 then stored order.  Integer ids of any width become ``int``; null arrays and
 null elements are kept.
+
+Other files of a saved dataset folder (JSON descriptions) are passed over.  A
+damaged or cut-off file is an error that names the file; a stream must end
+with its end mark, as one without it may have lost rows.
 """
 
 from __future__ import annotations
@@ -21,6 +25,11 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "sample_id long, input_ids array<int>, length int"
 FILE_MAGIC = b"ARROW1"
+END_MARKS = (b"\xff\xff\xff\xff\0\0\0\0", b"\0\0\0\0")
+
+
+class ArrowCorpusError(ValueError):
+    """A corpus file that is damaged or cut off."""
 
 
 @dataclass
@@ -42,8 +51,13 @@ def _list_files(root: str) -> list[str]:
 
     filesystem, base = _filesystem(root)
     info = filesystem.get_file_info(fs.FileSelector(base, recursive=True))
-    names = sorted(i.path for i in info if i.type == fs.FileType.File and not i.base_name.startswith((".", "_")))
-    return names
+    names = sorted(i.path for i in info if i.type == fs.FileType.File and not i.base_name.startswith((".", "_")) and i.extension != "json")
+    scheme, found, rest = root.partition("://")
+    if not found:
+        return names
+    # object stores list "bucket/key"; others list paths on the host that the URI names
+    host = "" if names and names[0].startswith(rest.split("/")[0] + "/") else rest.split("/")[0]
+    return [f"{scheme}://{host}{n}" for n in names]
 
 
 def _open(path: str):
@@ -60,7 +74,14 @@ def _framing(f) -> str:
 
 
 def _batch_layout(path: str) -> tuple[str, list[tuple[object, int]]]:
-    """``(framing, [(batch locator, n_rows), ...])`` from metadata only."""
+    """``(framing, [(batch locator, n_rows), ...])`` from metadata only; raises ArrowCorpusError on damage."""
+    try:
+        return _read_layout(path)
+    except (EOFError, OSError, pa.ArrowInvalid) as e:
+        raise ArrowCorpusError(f"{path}: {e}") from e
+
+
+def _read_layout(path: str) -> tuple[str, list[tuple[object, int]]]:
     with _open(path) as f:
         framing = _framing(f)
         if framing == "file":
@@ -73,13 +94,11 @@ def _batch_layout(path: str) -> tuple[str, list[tuple[object, int]]]:
         out = []
         while True:
             offset = f.tell()
-            try:
-                msg = pa.ipc.read_message(f)
-            except (EOFError, OSError, pa.ArrowInvalid):
+            if f.read(8) in END_MARKS:
                 break
-            if msg is None or msg.type != "record batch":
-                if msg is None:
-                    break
+            f.seek(offset)
+            msg = pa.ipc.read_message(f)
+            if msg.type != "record batch":
                 continue
             out.append((offset, pa.ipc.read_record_batch(msg, schema).num_rows))
         return framing, out

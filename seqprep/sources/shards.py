@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SPLITS = ("train", "test")
 SHARD_COLUMNS = ["sample_id", "input_ids", "length", "split", "ord", "shard_id"]
 
 
@@ -61,11 +62,11 @@ def write_shards(samples: DataFrame, path: str, rows_per_shard: int = 10_000, ov
 def scan_shards(spark: SparkSession, path: str, split: str) -> DataFrame:
     """Read one split back, with ``ord`` and ``shard_id``, reading only its files.
 
-    The split must appear in the manifest (one row per shard); an unknown
-    split raises instead of returning nothing.
+    A small corpus can leave ``train`` or ``test`` without rows.  Any other
+    split must appear in the manifest (one row per shard) or it raises.
     """
     manifest = spark.read.parquet(f"{path}/manifest")
-    known = {r["split"] for r in manifest.select("split").distinct().collect()}
+    known = {r["split"] for r in manifest.select("split").distinct().collect()} | set(SPLITS)
     if split not in known:
         raise ShardError(f"unknown split {split!r}; written: {sorted(known)}")
     rows = spark.read.parquet(f"{path}/shards").where(F.col("split") == split)

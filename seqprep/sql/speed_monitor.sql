@@ -18,6 +18,6 @@ tot AS (
 SELECT run_id, step, ts,
   CASE WHEN rn - 1 >= 500 AND epoch_us(ts) > epoch_us(ts_back) THEN win / ((epoch_us(ts) - epoch_us(ts_back)) / 1e6) END AS samples_per_sec,
   total_steps,
-  CASE WHEN rn = 1 THEN NULL
+  CASE WHEN rn = 1 OR total_steps IS NULL THEN NULL
        ELSE greatest((total_steps - step - 1) * ((epoch_us(ts) - epoch_us(ts_0)) / 1e6) / (rn - 1), 0.0) END AS eta_sec
 FROM k JOIN tot USING (run_id)
