@@ -56,6 +56,13 @@ def annotate(docs: DataFrame, column: str, work: Callable[[], Callable[[pa.Array
     return docs.mapInArrow(run, schema)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a short list of heavy work items; the stated number of partitions keeps Spark from merging them."""
+    spark = rows.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n, *keys)
+
+
 def open_path(path: str) -> tuple[pafs.FileSystem, str]:
     """The file system and inner path of a URI or local path, as Spark names shared folders."""
     if path.startswith("file:"):

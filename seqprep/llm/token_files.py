@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqprep.llm.batches import open_path, slices
+from seqprep.llm.batches import open_path, slices, spread
 from seqprep.llm.words import LOWER, split_words, text_bytes, word_hashes
 from seqprep.session import job_dir
 
@@ -305,7 +305,7 @@ def read_token_files(index: DataFrame, freq: np.ndarray, with_ids: bool = True)
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32", "ids"][:len(columns)])
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return blocks.repartition("path", "offset").mapInArrow(run, schema)
+    return spread(blocks, "path", "offset").mapInArrow(run, schema)
 
 
 def token_digests(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqprep.llm.batches import open_path, slices
+from seqprep.llm.batches import open_path, slices, spread
 from seqprep.session import job_dir
 
 DICTIONARY_MAGIC = b"\x5D\x2A\x4D\x18"
@@ -221,7 +221,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     spark_schema = ", ".join(f"{n} {({'payload_bytes': 'long', 'payload': 'binary'}).get(n, 'string')}" for n in names)
-    return archives.select("path").repartition("path").mapInArrow(run, spark_schema)
+    return spread(archives.select("path"), "path").mapInArrow(run, spark_schema)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
