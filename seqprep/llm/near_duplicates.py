@@ -9,7 +9,9 @@ similarity of the texts decides.
 Buckets can be huge, so pairs aren't listed.  In each round one document of a
 bucket is compared with those not yet in its class.  Classes merge, and only
 buckets that still hold several classes go on.  What is left after some rounds
-is compared in full, so no link between classes is lost.
+is compared across classes, so no link between them is lost.  Only pairs that
+can't be similar are left out: a document's shingles that no other document has
+bound its similarity to all of them.
 """
 
 from __future__ import annotations
@@ -153,6 +155,51 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> Data
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other").mapInArrow(run, "a long, b long")
 
 
+def shared_weights(texts: DataFrame, idf) -> DataFrame:
+    """``id``, total ``weight``, and the weight ``shared`` of the shingles that other rows of ``texts`` have too."""
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, counts, first = shingles(part.column("text"))
+                weights = counts * idf.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)].astype(np.float64)
+                row = np.repeat(np.arange(len(part)), np.diff(first))
+                ids = part.column("id")
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(hashes.view(np.int64)), pa.array(weights), pa.nulls(len(row), pa.int64())],
+                                                 ["id", "shingle", "weight", "whole"])
+                yield pa.RecordBatch.from_arrays([ids, pa.nulls(len(part), pa.int64()), pa.array(np.bincount(row, weights, len(part))), ids],
+                                                 ["id", "shingle", "weight", "whole"])
+
+    # a row for each shingle and one for each whole text; those that stay alone in their group tell all
+    rows = texts.mapInArrow(run, "id long, shingle long, weight double, whole long")
+    alone = rows.groupBy("shingle", "whole").agg(F.count("*").alias("n"), F.min("id").alias("id"), F.min("weight").alias("weight")).where("n = 1")
+    whole = F.col("whole").isNotNull()
+    return alone.groupBy("id").agg(F.sum(F.when(whole, F.col("weight"))).alias("weight"),
+                                   F.sum(F.when(whole, F.col("weight")).otherwise(-F.col("weight"))).alias("shared"))
+
+
+def _pairs_across_classes(members: DataFrame, texts: DataFrame, idf, similarity: float, folder: str) -> DataFrame:
+    """All pairs (a, b) in a common bucket but not in one class, except those whose weights rule out the similarity.
+
+    What two sets share is at most what either shares with anyone.  So a set of
+    weight w and shared weight s is similar only to sets of a weight up to its
+    reach, s * (1 + 1 / similarity) - w, and each must be in the other's reach.
+    """
+    spark = members.sparkSession
+    sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    members.join(mixed, "bucket").select("bucket", "id", "root", "largest").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    weights = shared_weights(texts.join(members.select("id").distinct(), "id", "left_semi"), idf)
+    reach = F.col("shared") * (1 + 1 / similarity) - F.col("weight") * (1 - 1e-9)
+    weights = weights.select("id", "weight", reach.alias("reach")).where(F.col("reach") >= F.col("weight") * similarity)
+    members.join(weights, "id").write.parquet(f"{folder}/in-reach")
+    members = spark.read.parquet(f"{folder}/in-reach")
+    # the largest class of a bucket needs no comparison with itself
+    x, y = members.where("root <> largest").alias("x"), members.alias("y")
+    pairs = x.join(y, F.expr("x.bucket = y.bucket and x.root <> y.root and x.weight <= y.reach and y.weight <= x.reach"))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def connected_classes(edges: DataFrame, folder: str) -> DataFrame:
     """(node, root) for every node of the edges (a, b): the smallest node that it is connected with.
 
@@ -208,13 +255,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         members = buckets.withColumn("root", F.col("id"))
         if classes is not None:
             members = buckets.join(classes, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
-        order = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "id")
-        pivots = members.groupBy("bucket").agg(F.min_by(F.struct("id", "root"), order).alias("p"), F.min("root").alias("low"), F.max("root").alias("high"))
-        pivots = pivots.where("low < high").select("bucket", F.col("p.id").alias("a"), F.col("p.root").alias("a_root"))
-        if turn == ROUNDS:  # compare all that is left across classes
-            pivots = members.join(pivots.select("bucket"), "bucket").select("bucket", F.col("id").alias("a"), F.col("root").alias("a_root"))
-        pairs = pivots.join(members.withColumnRenamed("id", "b"), "bucket").where("a_root <> root" + " and a < b" * (turn == ROUNDS))
-        pairs = pairs.select("a", "b").distinct()
+        if turn == ROUNDS:
+            pairs = _pairs_across_classes(members, texts, idf, similarity, f"{base}/rest")
+        else:
+            order = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "id")
+            pivots = members.groupBy("bucket").agg(F.min_by(F.struct("id", "root"), order).alias("p"), F.min("root").alias("low"), F.max("root").alias("high"))
+            pivots = pivots.where("low < high").select("bucket", F.col("p.id").alias("a"), F.col("p.root").alias("a_root"))
+            pairs = pivots.join(members.withColumnRenamed("id", "b"), "bucket").where("a_root <> root").select("a", "b").distinct()
         _similar(pairs, texts, idf, similarity).write.parquet(f"{base}/links-{turn}")
         new = spark.read.parquet(f"{base}/links-{turn}")
         if new.isEmpty() and turn < ROUNDS:

@@ -56,6 +56,28 @@ def test_classes_match_all_pairs(spark):
     assert got == plain_classes(rows, idf)
 
 
+def test_comparing_the_rest_across_classes_loses_no_similar_pair(spark, tmp_path):
+    """One bucket of near copies with more or fewer words of their own; a few are in one class already."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(90)]
+    rows = []
+    for i in range(60):
+        copy = base[:rng.choice([70, 85, 90])]
+        for _ in range(rng.choice([0, 1, 2, 5])):
+            copy[rng.randrange(len(copy))] = f"own{i}" if rng.random() < 0.7 else "common"
+        rows.append((i, " ".join(copy)))
+    texts = spark.createDataFrame(rows, "id long, text string").repartition(3)
+    weights = np.random.default_rng(0).random(nd.COUNTERS).astype(np.float32) + 0.5
+    members = texts.selectExpr("7L bucket", "id", "if(id < 9, 0L, id) root")
+    got = nd._pairs_across_classes(members, texts, spark.sparkContext.broadcast(weights), 0.8, str(tmp_path / "rest"))
+    got = {(r.a, r.b) for r in got.collect()}
+    hashes, counts, first = nd.shingles(pa.array([t for _, t in rows]))
+    sets = [(hashes[i:j], (counts * weights[(hashes % np.uint64(nd.COUNTERS)).astype(int)])[i:j]) for i, j in zip(first[:-1], first[1:])]
+    across = {(a, b) for b in range(60) for a in range(b) if b >= 9}
+    similar = {(a, b) for a, b in across if nd.weighted_jaccard(sets[a], sets[b]) >= 0.8}
+    assert similar and similar <= got < across
+
+
 def test_long_chain_is_one_class(spark, tmp_path):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 90)], "a long, b long")
     got = {r.node: r.root for r in nd.connected_classes(edges, str(tmp_path / "c")).collect()}
