@@ -31,7 +31,7 @@ STEPS = 80
 #: Features of fewer training documents are left out.
 MIN_DOCS = 3
 #: Under one half, as toxic documents are rare and a missed one costs more than a second look.
-THRESHOLD = 0.3
+THRESHOLD = 0.2
 
 #: Lower case, with ASCII punctuation as white space.
 FOLD = LOWER.copy()
@@ -68,9 +68,11 @@ class LinearModel:
         common = np.bincount(features, minlength=1) >= MIN_DOCS
         row = np.repeat(np.arange(len(y)), np.diff(first))[common[features]]
         used, column = np.unique(features[common[features]], return_inverse=True)
-        w, gw = np.zeros(len(used)), np.full(len(used), 1e-8)
+        w, gw = np.zeros(len(used)), np.full(len(used), 1e-4)
         dense = np.column_stack([np.ones(len(y)), earlier])
         b, gb = np.zeros(dense.shape[1]), np.full(dense.shape[1], 1e-8)
+        # start at the category's share of the labels, so that a text of few or no known words is judged by it
+        b[0] = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)) if len(y) else -30
         for _ in range(STEPS if len(y) else 0):
             error = (sigmoid(np.bincount(row, w[column], len(y)) + dense @ b) - y) / len(y)
             grad = np.bincount(column, error[row], len(used))
@@ -122,7 +124,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...]
     """Train the chain on at most ``TRAINING_DOCS`` labelled documents, chosen by a hash of their ids.
 
     Rows with a null label or id are left out.  Without any labelled document
-    the chain gives every text the probability 0.5.
+    no text is known to be toxic, and every probability is next to 0.
     """
     chosen = labels.select("doc_id", *[F.col(c).cast("double").alias(c) for c in categories]).dropna().dropDuplicates(["doc_id"])
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
@@ -147,8 +149,8 @@ def score_toxicity(docs: DataFrame, chain: list[LinearModel], categories: tuple[
                    keep: list[str] | None = None, result: str = "toxicity") -> DataFrame:
     """Add a struct column with the probability of each category; no shuffle.
 
-    ``docs`` needs ``text``.  Null and empty texts have the probabilities of a
-    text without words.
+    ``docs`` needs ``text``.  Null and empty texts have about the
+    categories' shares of the labels as probabilities.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
     kind = pa.struct([(c, pa.float64()) for c in categories])
