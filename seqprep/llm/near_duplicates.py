@@ -31,7 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SAMPLES = 64
 BAND = 4
-ROUNDS = 4
+#: More rounds before the last comparison cost more jobs than they save in pairs.
+ROUNDS = 2
 #: Document frequencies are kept in this many counters, whatever the size of the corpus.
 COUNTERS = 1 << 18
 HASH_BITS = 44
