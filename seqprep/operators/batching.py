@@ -40,7 +40,7 @@ def assign_batches(
     out = out.withColumn("microbatch", F.expr(f"cast(slot div {mb} as int)"))
     limit = _limit_expr(max_batches)
     if limit is not None:
-        out = out.where(F.col("step") < limit)
+        out = out.where(limit.isNull() | (F.col("step") < limit))  # a split without a limit keeps all
     if drop_last:
         out = drop_short_batches(out, batch_size)
     return out

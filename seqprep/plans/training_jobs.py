@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqprep.operators import batching, cells, masking
+from seqprep.operators.split import exact_split_plan
 from seqprep.plans.corpus import (
     MASK_PROB, RUN_BATCH_SIZE, RUN_EPOCHS, RUN_EVAL_BATCHES, RUN_EVAL_EVERY, RUN_MICROBATCH_SIZE,
-    RUN_TRAIN_BATCHES, RUN_WORLD_SIZE, SEED, Corpus, with_arrays,
+    RUN_TRAIN_BATCHES, RUN_WORLD_SIZE, SEED, TEST_SIZE, Corpus, with_arrays,
 )
 from seqprep.session import job_dir
 from seqprep.sources import shards as SH
+from seqprep.sources.arrow_ipc import scan_arrow_corpus
+from seqprep.sources.tables import read_table
 
 ROWS_PER_SHARD = 10_000
 RESUME_EPOCH = 5
@@ -48,6 +51,16 @@ def scan_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SH.scan_shards(spark, path, "test")
 
 
+def convert_dataset_folder(spark: SparkSession, folder: str, path: str, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """Split a saved dataset folder 90/10 into shards under ``path``; return the manifest.
+
+    Every stored row becomes a sample, repeats and unusable rows included.
+    """
+    rows = scan_arrow_corpus(spark, folder)
+    plan = exact_split_plan(rows, TEST_SIZE, SEED).drop("u1")
+    return SH.write_shards(with_arrays(plan, rows, ("length",)), path, rows_per_shard)
+
+
 @dataclass(frozen=True)
 class RunSettings:
     """How a training run batches, repeats and masks its samples."""
@@ -62,6 +75,15 @@ class RunSettings:
     mask_prob: str = MASK_PROB
     seed: int = SEED
 
+    @classmethod
+    def of_run(cls, run) -> "RunSettings":
+        """The settings of a ``training_runs`` row; no limit on steps where it has none."""
+        def steps(n):
+            return -1 if n is None else n
+
+        return cls(run.batch_size, run.world_size, run.microbatch_size, steps(run.train_subset_batches),
+                   steps(run.eval_subset_batches), run.max_epochs, run.eval_every, str(run.mask_prob))
+
     def limits(self) -> dict[str, int]:
         return {"train": self.train_batches, "test": self.eval_batches}
 
@@ -99,13 +121,31 @@ def _shard_rows(spark: SparkSession, c: Corpus, name: str) -> DataFrame:
     return run_shard_rows(spark, path)
 
 
+def _write_prepared(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Write prepared rows by split and epoch for the trainer, and read them back."""
+    path = f"{job_dir(spark, 'prepared')}/rows"
+    rows.write.option("compression", "zstd").partitionBy("split", "epoch").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def prepare_run_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and evaluation rows of the newest configured run, with its own settings, from stored shards."""
+    c = Corpus.open(spark, tables_dir)
+    shards = f"{job_dir(spark, 'prepare_run_data')}/shards"
+    build_shards_at(c, shards)
+    newest = read_table(spark, tables_dir, "training_runs").orderBy(F.desc("created_at"), "run_id").first()
+    if newest is None:
+        raise ValueError(f"no training run is configured in {tables_dir}")
+    run = RunSettings.of_run(newest)
+    rows = prepare_batches(run_shard_rows(spark, shards, run), c.vocab, run=run)
+    return _write_prepared(spark, rows.select(F.lit(newest.run_id).cast("long").alias("run_id"), "*"))
+
+
 def prepare_train_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and evaluation rows of the reference run, read from the shards, written by split and epoch."""
     c = Corpus.open(spark, tables_dir)
     rows = prepare_batches(_shard_rows(spark, c, "prepare_train_batches"), c.vocab)
-    path = f"{job_dir(spark, 'prepared')}/rows"
-    rows.write.option("compression", "zstd").partitionBy("split", "epoch").parquet(path)
-    return spark.read.parquet(path).select(rows.columns)
+    return _write_prepared(spark, rows)
 
 
 def collate_train_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

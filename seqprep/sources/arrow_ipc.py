@@ -9,13 +9,15 @@ tasks.  ``sample_id`` is the 0-based row ordinal over files sorted by name,
 then stored order.  Integer ids of any width become ``int``; null arrays and
 null elements are kept.
 
-Other files of a saved dataset folder (JSON descriptions) are passed over.  A
+Where a saved dataset folder has a ``state.json`` that lists its data files,
+those are read, in that order.  JSON files are never data.  A
 damaged or cut-off file is an error that names the file; a stream must end
 with its end mark, as one without it may have lost rows.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -52,6 +54,10 @@ def _list_files(root: str) -> list[str]:
     filesystem, base = _filesystem(root)
     info = filesystem.get_file_info(fs.FileSelector(base, recursive=True))
     names = sorted(i.path for i in info if i.type == fs.FileType.File and not i.base_name.startswith((".", "_")) and i.extension != "json")
+    for state in (i.path for i in info if i.path == f"{base.rstrip('/')}/state.json"):
+        with filesystem.open_input_stream(state) as f:
+            listed = json.loads(f.read()).get("_data_files")
+        names = [f"{base.rstrip('/')}/{d['filename']}" for d in listed] if listed else names
     scheme, found, rest = root.partition("://")
     if not found:
         return names
@@ -115,7 +121,9 @@ def _normalise(batch: pa.RecordBatch, first_row: int) -> pa.RecordBatch:
 
 class ArrowCorpusReader(DataSourceReader):
     def __init__(self, options: dict):
-        self.path = options["path"]
+        path = options["path"]
+        # Spark also writes local paths as file:/folder, which Arrow does not take
+        self.path = path if "://" in path else path.removeprefix("file:")
         self.rows_per_partition = int(options.get("rowsPerPartition", 100_000))
 
     def partitions(self) -> list[BatchRange]:

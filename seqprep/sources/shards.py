@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 SPLITS = ("train", "test")
 SHARD_COLUMNS = ["sample_id", "input_ids", "length", "split", "ord", "shard_id"]
+SHARD_SCHEMA = "sample_id long, input_ids array<int>, length int, split string, ord long, shard_id int"
 
 
 class ShardError(ValueError):
@@ -52,7 +53,7 @@ def write_shards(samples: DataFrame, path: str, rows_per_shard: int = 10_000, ov
     rows = samples.withColumn("shard_id", F.expr(f"cast(ord div {rows_per_shard} as int)")).select(SHARD_COLUMNS)
     laid = rows.repartition("split", "shard_id").sortWithinPartitions("ord")
     laid.write.mode(mode).option("compression", "zstd").partitionBy("split", "shard_id").parquet(f"{path}/shards")
-    written = spark.read.parquet(f"{path}/shards").select(SHARD_COLUMNS)
+    written = spark.read.schema(SHARD_SCHEMA).parquet(f"{path}/shards").select(SHARD_COLUMNS)
     shard_manifest(written).write.mode(mode).parquet(f"{path}/manifest")
     if quarantine is not None:
         quarantine.write.mode(mode).option("compression", "zstd").parquet(f"{path}/quarantine")
@@ -69,5 +70,5 @@ def scan_shards(spark: SparkSession, path: str, split: str) -> DataFrame:
     known = {r["split"] for r in manifest.select("split").distinct().collect()} | set(SPLITS)
     if split not in known:
         raise ShardError(f"unknown split {split!r}; written: {sorted(known)}")
-    rows = spark.read.parquet(f"{path}/shards").where(F.col("split") == split)
+    rows = spark.read.schema(SHARD_SCHEMA).parquet(f"{path}/shards").where(F.col("split") == split)
     return rows.select(SHARD_COLUMNS)
