@@ -4,7 +4,11 @@ Texts become sets of five-word shingles with TF-IDF weights.  Improved
 consistent weighted sampling draws 64 samples from each set; two sets agree on
 a sample with a probability equal to their weighted Jaccard similarity.  Bands
 of four samples put likely duplicates into common buckets, and the exact
-similarity of the texts decides.
+similarity of the texts decides, weighted or plain, whichever is higher.
+
+Weights stay within a tenth of each other.  In a large group of near copies the
+words they share are frequent and each copy's own words are rare, so wider
+weights would pull the copies apart.
 
 Buckets can be huge, so pairs aren't listed.  In each round one document of a
 bucket is compared with those not yet in its class.  Classes merge, and only
@@ -36,6 +40,10 @@ ROUNDS = 2
 #: Document frequencies are kept in this many counters, whatever the size of the corpus.
 COUNTERS = 1 << 18
 HASH_BITS = 44
+#: Weight of a rare shingle; one that all documents have weighs 1.
+RARE_WEIGHT = 1.1
+#: Shingles in a smaller share of the documents than this all count as rare.
+FREQUENT = 0.01
 
 
 def shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,6 +68,11 @@ def shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << HASH_BITS) - 1), counts, first
 
 
+def weight_of_share(share: np.ndarray) -> np.ndarray:
+    """Weight of shingles by the share of documents that have them: the logarithm of its inverse, on a scale from 1 to RARE_WEIGHT."""
+    return (1 + (RARE_WEIGHT - 1) * np.clip(np.log(share) / np.log(FREQUENT), 0, 1)).astype(np.float32)
+
+
 def shingle_weights(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency for each counter, from all documents.
 
@@ -78,7 +91,7 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
     counts = np.zeros(COUNTERS)
     counts[np.asarray(table["counter"])] = np.asarray(table["n"])
     n_docs = docs.count() + 1
-    return np.log1p(n_docs / np.clip(counts - counts.mean(), 1, n_docs)).astype(np.float32)
+    return weight_of_share(np.clip(counts - counts.mean(), 1, n_docs) / n_docs)
 
 
 @lru_cache(maxsize=1)
@@ -139,16 +152,16 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts reach the similarity."""
+    """The pairs (a, b) whose texts reach the similarity, with the shingles' weights or without."""
     def run(batches):
         def sets(column):
             hashes, counts, first = shingles(column)
             weights = counts * idf.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)].astype(np.float64)
-            return [(hashes[i:j], weights[i:j]) for i, j in zip(first[:-1], first[1:])]
+            return [((hashes[i:j], weights[i:j]), (hashes[i:j], counts[i:j])) for i, j in zip(first[:-1], first[1:])]
 
         for batch in batches:
             for part in slices(batch, "text"):
-                ok = [weighted_jaccard(x, y) >= similarity for x, y in zip(sets(part.column("text")), sets(part.column("other")))]
+                ok = [any(weighted_jaccard(*both) >= similarity for both in zip(x, y)) for x, y in zip(sets(part.column("text")), sets(part.column("other")))]
                 yield part.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
     left = texts.withColumnRenamed("id", "a")
@@ -184,7 +197,9 @@ def _pairs_across_classes(members: DataFrame, texts: DataFrame, idf, similarity:
     What two sets share is at most what either shares with anyone.  So a set of
     weight w and shared weight s is similar only to sets of a weight up to its
     reach, s * (1 + 1 / similarity) - w, and each must be in the other's reach.
+    Sets that reach the similarity without weights can have a little less with them.
     """
+    similarity = similarity / (similarity + RARE_WEIGHT * (1 - similarity))
     spark = members.sparkSession
     sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")

@@ -56,6 +56,29 @@ def test_classes_match_all_pairs(spark):
     assert got == plain_classes(rows, idf)
 
 
+def test_copies_in_a_large_group_are_found(spark):
+    """A third of all rows are copies of one text, each with a few made-up words of its own."""
+    rng = random.Random(8)
+    text = lambda: [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    base, rows = text(), []
+    for i in range(300):
+        words = text()
+        if i % 3 == 0:
+            words = list(base)
+            for at in rng.sample(range(5, 195, 10), 1 + i % 4):
+                words[at] = f"own{i}x{at}"
+        rows.append((i, " ".join(words)))
+    windows = {i: {tuple(t.split()[k:k + 5]) for k in range(196)} for i, t in rows}
+    root = {i: i for i, _ in rows}
+    for b in root:
+        for a in range(b):
+            if len(windows[a] & windows[b]) >= 0.8 * len(windows[a] | windows[b]):
+                root = {d: min(root[a], root[b]) if r in (root[a], root[b]) else r for d, r in root.items()}
+    assert sum(r == 0 for r in root.values()) == 100
+    got = nd.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: r.class_id for r in got} == root
+
+
 def test_comparing_the_rest_across_classes_loses_no_similar_pair(spark, tmp_path):
     """One bucket of near copies with more or fewer words of their own; a few are in one class already."""
     rng = random.Random(3)
