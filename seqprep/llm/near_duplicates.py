@@ -37,12 +37,13 @@ SAMPLES = 64
 BAND = 4
 #: More rounds before the last comparison cost more jobs than they save in pairs.
 ROUNDS = 2
-#: Document frequencies are kept in this many counters, whatever the size of the corpus.
+#: Shingles are first counted together in this many counters, to leave out most that can't be frequent.
 COUNTERS = 1 << 18
 HASH_BITS = 44
 #: Weight of a rare shingle; one that all documents have weighs 1.
 RARE_WEIGHT = 1.1
-#: Shingles in a smaller share of the documents than this all count as rare.
+#: Shingles in a smaller share of the documents than this all count as rare.  The
+#: others are at most 1 / FREQUENT times as many as a document has on average.
 FREQUENT = 0.01
 
 
@@ -73,11 +74,12 @@ def weight_of_share(share: np.ndarray) -> np.ndarray:
     return (1 + (RARE_WEIGHT - 1) * np.clip(np.log(share) / np.log(FREQUENT), 0, 1)).astype(np.float32)
 
 
-def shingle_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency for each counter, from all documents.
+def shingle_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent shingles in order, and their weights by exact document frequency.
 
-    Shingles share counters; the mean count is taken off, so common shingles
-    stand out and all others weigh nearly the same.
+    A frequent shingle's counter is at least as high as its own frequency, so
+    only shingles of high counters are counted one by one.  The last entry is no
+    shingle; it ends the search in ``weigh``.
     """
     def run(batches):
         total = np.zeros(COUNTERS, np.int64)
@@ -87,11 +89,29 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], ["counter", "n"])
 
-    table = docs.select("text").mapInArrow(run, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS)
-    counts[np.asarray(table["counter"])] = np.asarray(table["n"])
-    n_docs = docs.count() + 1
-    return weight_of_share(np.clip(counts - counts.mean(), 1, n_docs) / n_docs)
+    def run_high(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes = shingles(part.column("text"))[0]
+                found, n = np.unique(hashes[high.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["shingle", "n"])
+
+    n_docs = docs.count()
+    least = FREQUENT * n_docs
+    table = docs.select("text").mapInArrow(run, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
+    counters = np.zeros(COUNTERS, bool)
+    counters[np.asarray(table["counter"])] = True
+    high = docs.sparkSession.sparkContext.broadcast(counters)
+    table = docs.select("text").mapInArrow(run_high, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow().sort_by("shingle")
+    weights = weight_of_share(np.asarray(table["n"]) / max(n_docs, 1))
+    return np.append(np.asarray(table["shingle"]).astype(np.uint64), ~np.uint64(0)), np.append(weights, np.float32(RARE_WEIGHT))
+
+
+def weigh(hashes: np.ndarray, counts: np.ndarray, idf: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Each shingle's count times its weight."""
+    frequent, weights = idf
+    at = np.searchsorted(frequent, hashes)
+    return counts * np.where(frequent[at] == hashes, weights[at], np.float32(RARE_WEIGHT)).astype(np.float64)
 
 
 @lru_cache(maxsize=1)
@@ -129,7 +149,7 @@ def _sketches(docs: DataFrame, idf) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, counts, first = shingles(part.column("text"))
-                weights = counts * idf.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
+                weights = weigh(hashes, counts, idf.value)
                 content = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes * np.uint64(0x9E3779B97F4A7C15) + counts.astype(np.uint64)))])
                 content = mix(content[first[1:]] - content[first[:-1]])
                 rows = np.flatnonzero(np.diff(first))
@@ -156,7 +176,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> Data
     def run(batches):
         def sets(column):
             hashes, counts, first = shingles(column)
-            weights = counts * idf.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)].astype(np.float64)
+            weights = weigh(hashes, counts, idf.value)
             return [((hashes[i:j], weights[i:j]), (hashes[i:j], counts[i:j])) for i, j in zip(first[:-1], first[1:])]
 
         for batch in batches:
@@ -175,7 +195,7 @@ def shared_weights(texts: DataFrame, idf) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, counts, first = shingles(part.column("text"))
-                weights = counts * idf.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)].astype(np.float64)
+                weights = weigh(hashes, counts, idf.value)
                 row = np.repeat(np.arange(len(part)), np.diff(first))
                 ids = part.column("id")
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(hashes.view(np.int64)), pa.array(weights), pa.nulls(len(row), pa.int64())],

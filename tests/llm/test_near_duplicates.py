@@ -26,7 +26,7 @@ def plain_classes(rows, idf):
         words = (t or "").lower().split()
         h, n, _ = nd.shingles(pa.array([t]))
         assert n.sum() == (max(len(words) - 4, 1) if words else 0)
-        sets[d] = h, n * idf[(h % np.uint64(nd.COUNTERS)).astype(int)]
+        sets[d] = h, nd.weigh(h, n, idf)
     root = {d: d for d, _ in rows}
     for a in sorted(root):
         for b in sorted(root):
@@ -56,6 +56,20 @@ def test_classes_match_all_pairs(spark):
     assert got == plain_classes(rows, idf)
 
 
+def test_weights_follow_exact_frequencies(spark):
+    """Far more shingles than counters: those of one document stay rare, shared ones get the weight of their share."""
+    rows = []
+    for i in range(200):
+        shared = [f"all{k}" for k in range(9)] + [f"half{k}" for k in range(9)] * (i % 2)
+        rows.append((" ".join(shared + [f"own{i}x{k}" for k in range(4000)]),))
+    idf = nd.shingle_weights(spark.createDataFrame(rows, "text string").repartition(4))
+    hashes, counts, _ = nd.shingles(pa.array([t for t, in rows]))
+    known, at, n = np.unique(hashes, return_inverse=True, return_counts=True)
+    assert len(known) > 2 * nd.COUNTERS and set(n) == {1, 100, 200}
+    want = np.select([n == 200, n == 100], [1, 1 + 0.1 * np.log(2) / np.log(100)], 1.1)
+    assert np.allclose(nd.weigh(hashes, counts, idf), want[at], atol=1e-6)
+
+
 def test_copies_in_a_large_group_are_found(spark):
     """A third of all rows are copies of one text, each with a few made-up words of its own."""
     rng = random.Random(8)
@@ -90,12 +104,13 @@ def test_comparing_the_rest_across_classes_loses_no_similar_pair(spark, tmp_path
             copy[rng.randrange(len(copy))] = f"own{i}" if rng.random() < 0.7 else "common"
         rows.append((i, " ".join(copy)))
     texts = spark.createDataFrame(rows, "id long, text string").repartition(3)
-    weights = np.random.default_rng(0).random(nd.COUNTERS).astype(np.float32) + 0.5
+    hashes, counts, first = nd.shingles(pa.array([t for _, t in rows]))
+    known = np.append(np.unique(hashes), ~np.uint64(0))
+    weights = known, np.random.default_rng(0).random(len(known)).astype(np.float32) + 0.5
     members = texts.selectExpr("7L bucket", "id", "if(id < 9, 0L, id) root")
     got = nd._pairs_across_classes(members, texts, spark.sparkContext.broadcast(weights), 0.8, str(tmp_path / "rest"))
     got = {(r.a, r.b) for r in got.collect()}
-    hashes, counts, first = nd.shingles(pa.array([t for _, t in rows]))
-    sets = [(hashes[i:j], (counts * weights[(hashes % np.uint64(nd.COUNTERS)).astype(int)])[i:j]) for i, j in zip(first[:-1], first[1:])]
+    sets = [(hashes[i:j], nd.weigh(hashes, counts, weights)[i:j]) for i, j in zip(first[:-1], first[1:])]
     across = {(a, b) for b in range(60) for a in range(b) if b >= 9}
     similar = {(a, b) for a, b in across if nd.weighted_jaccard(sets[a], sets[b]) >= 0.8}
     assert similar and similar <= got < across
