@@ -1,16 +1,11 @@
-import math
 import os
 import sys
 import tempfile
-from datetime import datetime, timezone
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-DATA = os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -28,28 +23,3 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield s
-
-
-def tables(sf: str) -> str:
-    return os.path.join(DATA, sf)
-
-
-def norm(v):
-    """Comparable form of a value: rounded floats, tuples for lists, naive UTC times."""
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(timezone.utc).replace(tzinfo=None)
-        return v
-    if hasattr(v, "item"):
-        return norm(v.item())
-    return v
-
-
-def rows_of(df) -> list:
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)

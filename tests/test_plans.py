@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_rows import tables
 from seqprep.plans import corpus_jobs
 from seqprep.sources import shards as SH
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_rows import rows_of
 from seqprep.operators.cells import latest_cells
 from seqprep.schemas import CELL_CORPUS
 from seqprep.sources import shards as SH
