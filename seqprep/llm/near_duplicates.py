@@ -11,9 +11,9 @@ words they share are frequent and each copy's own words are rare, so wider
 weights would pull the copies apart.
 
 Buckets can be huge, so pairs aren't listed.  In each round one document of a
-bucket is compared with those not yet in its class.  Classes merge, and only
-buckets that still hold several classes go on.  What is left after some rounds
-is compared across classes, so no link between them is lost.  Only pairs that
+bucket's largest class is compared with those of its other classes.  Linked
+classes merge.  Rounds go on while they help; then all pairs left between classes
+are compared, so no link between classes is lost.  Only pairs that
 can't be similar are left out: a document's shingles that no other document has
 bound its similarity to all of them.
 """
@@ -21,6 +21,7 @@ bound its similarity to all of them.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SAMPLES = 64
 BAND = 4
-#: More rounds before the last comparison cost more jobs than they save in pairs.
-ROUNDS = 2
+#: All pairs left between classes are compared once there are at most so many for each
+#: document in a bucket, or once a round has left more than half of them.
+FEW_PAIRS = 4
 #: Shingles are first counted together in this many counters, to leave out most that can't be frequent.
 COUNTERS = 1 << 18
 HASH_BITS = 44
@@ -260,12 +262,26 @@ def connected_classes(edges: DataFrame, folder: str) -> DataFrame:
             return roots
 
 
+def merge_classes(classes: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """``classes`` (node, root) after joining those that the links (a, b) connect; a document without a row is its own root.
+
+    Many links between two classes count as one.
+    """
+    of = lambda side: classes.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
+    edges = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
+    merged = connected_classes(edges.where("a <> b").distinct(), folder)
+    known = classes.union(merged.select("node", "node")).distinct().withColumnRenamed("root", "old")
+    merged.select(F.col("node").alias("old"), "root").join(known, "old", "right").select("node", F.coalesce("root", "old").alias("root")).write.parquet(f"{folder}/classes")
+    return classes.sparkSession.read.parquet(f"{folder}/classes")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest doc_id among the documents it is linked with.
 
     ``docs`` needs ``doc_id`` and ``text``.  Links are transitive.  Texts
     without words, null ones too, are alone in their class.  Rows without a
-    doc_id are left out, and rows that share one count as one document.
+    doc_id are left out.  Rows that share one count as one document, in the
+    lowest of their classes.  Long texts are compared whole, a few at a time.
     """
     spark = docs.sparkSession
     base = job_dir(spark, "near-duplicates")
@@ -281,32 +297,33 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
     buckets.join(shared, "bucket").write.parquet(f"{base}/buckets")
     buckets = spark.read.parquet(f"{base}/buckets")
-    docs.join(buckets.select("id").distinct(), "id").dropDuplicates(["id"]).write.parquet(f"{base}/texts")
+    docs.join(buckets.select("id").distinct(), "id").groupBy("id").agg(F.min("text").alias("text")).write.parquet(f"{base}/texts")
     texts = spark.read.parquet(f"{base}/texts")
 
-    links = sketches.join(contents, "content").where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    found = spark.createDataFrame([], "a long, b long")
-    classes = None
-    for turn in range(ROUNDS + 1):
-        members = buckets.withColumn("root", F.col("id"))
-        if classes is not None:
-            members = buckets.join(classes, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
-        if turn == ROUNDS:
+    classes, n_texts = spark.createDataFrame([], "node long, root long"), texts.count()
+    before = float("inf")
+    for turn in count():
+        members = buckets.join(classes, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
+        parts = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64(F.lit(turn), "id")).alias("pivot"))
+        mixed = parts.groupBy("bucket").agg(F.max_by(F.struct("pivot", "root"), F.struct("n", "root")).alias("largest"), F.count("*").alias("classes"),
+                                            F.expr("(sum(n) * sum(n) - sum(n * n)) / 2").alias("pairs"))
+        mixed.where("classes > 1").write.parquet(f"{base}/mixed-{turn}")
+        mixed = spark.read.parquet(f"{base}/mixed-{turn}")
+        left = mixed.agg(F.sum("pairs")).first()[0] or 0
+        last, before = left <= FEW_PAIRS * n_texts or left > before / 2, left
+        if last:
             pairs = _pairs_across_classes(members, texts, idf, similarity, f"{base}/rest")
         else:
-            order = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "id")
-            pivots = members.groupBy("bucket").agg(F.min_by(F.struct("id", "root"), order).alias("p"), F.min("root").alias("low"), F.max("root").alias("high"))
-            pivots = pivots.where("low < high").select("bucket", F.col("p.id").alias("a"), F.col("p.root").alias("a_root"))
-            pairs = pivots.join(members.withColumnRenamed("id", "b"), "bucket").where("a_root <> root").select("a", "b").distinct()
+            pairs = mixed.select("bucket", F.col("largest.pivot").alias("a"), F.col("largest.root").alias("a_root")).join(members, "bucket")
+            pairs = pairs.where("a_root <> root").select("a", F.col("id").alias("b")).distinct()
         _similar(pairs, texts, idf, similarity).write.parquet(f"{base}/links-{turn}")
-        new = spark.read.parquet(f"{base}/links-{turn}")
-        if new.isEmpty() and turn < ROUNDS:
-            continue
-        found = found.union(new)
-        classes = connected_classes(found, f"{base}/classes-{turn}")
-    classes = connected_classes(found.union(links), f"{base}/classes")
-    ids = docs.select("id").distinct()
-    return ids.join(classes, F.col("id") == F.col("node"), "left").select(F.col("id").alias("doc_id"), F.coalesce("root", "id").alias("class_id"))
+        links = spark.read.parquet(f"{base}/links-{turn}")
+        if not links.isEmpty():
+            classes = merge_classes(classes, links, f"{base}/classes-{turn}")
+        if last:
+            break
+    found = sketches.join(contents, "content").join(classes, F.col("first") == F.col("node"), "left").groupBy("id").agg(F.min(F.coalesce("root", "first")).alias("root"))
+    return docs.select("id").distinct().join(found, "id", "left").select(F.col("id").alias("doc_id"), F.coalesce("root", "id").alias("class_id"))
 
 
 def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
