@@ -205,21 +205,39 @@ def read_block(coder: Coder, block: bytes) -> tuple[np.ndarray, np.ndarray, np.n
     return doc_ids, no_id.astype(bool), lengths.astype(np.int64), coder.decode(state, stream, n)
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """``doc_id`` and ``ids``, the token ids with the end id as little-endian unsigned 32-bit integers."""
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                ids, lengths = with_end_ids(*encoder(tokenizer).encode(part.column("text")), end_id)
+                ends = 4 * np.concatenate([[0], np.cumsum(lengths)])
+                data = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids.astype("<u4"))])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), data.cast(pa.binary())], ["doc_id", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+
+
+def stored_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All token ids of a column that ``encode_documents`` made, and the number in each row."""
+    column = column.cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // 4
+    return np.frombuffer(column.buffers()[2], "<u4")[ends[0]:ends[-1]], np.diff(ends)
+
+
+def count_tokens(encoded: DataFrame) -> np.ndarray:
     """How often each token id occurs in the whole table; one number per vocabulary entry reaches the driver."""
     def run(batches):
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
-                ids, lengths = encoder(tokenizer).encode(part.column("text"))
-                n = np.bincount(ids, minlength=max(len(total), end_id + 1))
-                n[end_id] += len(lengths)
+            for part in slices(batch, "ids"):
+                n = np.bincount(stored_ids(part.column("ids"))[0], minlength=len(total))
                 n[:len(total)] += total
                 total = n
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["token", "n"])
 
-    rows = docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
+    rows = encoded.select("ids").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max([r.token for r in rows], default=0) + 1, np.int64)
     for r in rows:
         counts[r.token] = r.n
@@ -230,13 +248,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """Write all documents' token ids in ascending ``doc_id`` order; return the block index and the frequency table.
 
     ``docs`` needs ``doc_id`` and ``text``.  Null texts are empty, null ids come
-    first, and rows with equal ids are ordered by text.  Each task writes one
-    file under a name of its own; only files of tasks that succeeded get into
-    the index, so lost executors and repeated attempts do no harm.
+    first, and rows with equal ids are ordered by the bytes of their tokens.
+    Texts are tokenized once; after that only their token ids move.  Each task
+    writes one file under a name of its own; only files of tasks that succeeded
+    get into the index, so lost executors and repeated attempts do no harm.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    freq = frequency_table(count_tokens(docs, tokenizer, end_id))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    encode_documents(docs, tokenizer, end_id).write.parquet(f"{folder}/encoded")
+    encoded = spark.read.parquet(f"{folder}/encoded")
+    freq = frequency_table(count_tokens(encoded))
     table = spark.sparkContext.broadcast(freq)
 
     def run(batches):
@@ -255,8 +276,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 held, size, at = [], 0, at + len(block)
 
             for batch in batches:
-                for part in slices(batch, "text", 1 << 20):
-                    ids, lengths = with_end_ids(*encoder(tokenizer).encode(part.column("text")), end_id)
+                for part in slices(batch, "ids", 1 << 20):
+                    ids, lengths = stored_ids(part.column("ids"))
                     column = part.column("doc_id")
                     held.append((column.fill_null(0).to_numpy(), column.is_null().to_numpy(zero_copy_only=False), lengths, ids))
                     size += len(ids)
@@ -270,7 +291,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in index], pa.schema(
             [(n, pa.string() if n == "path" else pa.int64()) for n in names]))
 
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     ordered.mapInArrow(run, "file long, block long, path string, offset long, bytes long, n_docs long, n_tokens long").write.parquet(f"{folder}/index")
     return spark.read.parquet(f"{folder}/index"), freq
 

@@ -51,7 +51,8 @@ def test_files_round_trip(spark, tmp_path):
     docs = spark.createDataFrame([(d, t, 0) for d, t in rows], "doc_id long, text string, start int").repartition(6)
     got = read_token_files(*write_token_files(docs, str(tmp_path / "f"), PATH)).orderBy("start").collect()
     plain = Tokenizer.from_file(PATH)
-    order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, (r[1] or "").encode()))
+    tokens = lambda text: np.array(plain.encode(text or "", add_special_tokens=False).ids + [1], "<u4").tobytes()
+    order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, tokens(r[1])))
     start = 0
     assert len(got) == len(order)
     for r, (doc, text) in zip(got, order):
