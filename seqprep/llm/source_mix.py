@@ -79,8 +79,10 @@ def mix_schedule(spark: SparkSession, blocks: list[int]) -> DataFrame:
     slots = slots.join(F.broadcast(wanted), "source_no").where("block < wanted").select(F.col("id").alias("slot"), "source_no", "block")
     have = slots.groupBy("source_no").agg(F.count("*").alias("have"))
     late = F.broadcast(wanted).join(have, "source_no", "left").withColumn("have", F.coalesce("have", F.lit(0))).where("have < wanted")
-    late = late.select("source_no", F.explode(F.sequence("have", F.col("wanted") - 1)).alias("block"))
-    return slots.unionByName(late.select((F.lit(sum(blocks)) + F.col("block")).alias("slot"), "source_no", "block"))
+    earlier = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)  # one row per source
+    late = late.withColumn("start", F.lit(sum(blocks)) + F.coalesce(F.sum(F.col("wanted") - F.col("have")).over(earlier), F.lit(0)) - F.col("have"))
+    late = late.select("source_no", "start", F.explode(F.sequence("have", F.col("wanted") - 1)).alias("block"))
+    return slots.unionByName(late.select((F.col("start") + F.col("block")).alias("slot"), "source_no", "block"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
@@ -123,11 +125,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
 
 
 def words_taken(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the mix takes from every document, with its source's size and target."""
+    """How many words the mix takes from every document, with its source's size and target, and the first slot that takes any."""
     pieces = mix_sources(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     rows = pieces.groupBy("source", "start", "doc_id", "doc_key", "size")
-    return rows.agg(F.first("source_size").alias("source_size"), F.first("target").alias("target"), F.sum("taken").alias("taken")).select(
-        "doc_id", "size", "source_size", "target", "taken")
+    return rows.agg(F.first("source_size").alias("source_size"), F.first("target").alias("target"), F.sum("taken").alias("taken"),
+                    F.min("slot").alias("first_slot")).select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

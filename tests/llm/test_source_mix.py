@@ -47,6 +47,12 @@ def test_order_is_even(spark):
             assert abs(sum(r.source_no == s for r in stretch) - n / 5) <= 3
 
 
+@pytest.mark.parametrize("blocks", [[1, 1, 1, 1], [340, 7, 170, 3, 1, 1, 1], [0, 5, 0], [2] * 9])
+def test_no_slot_is_given_twice(spark, blocks):
+    slots = [r.slot for r in mix_schedule(spark, blocks).collect()]
+    assert len(slots) == len(set(slots)) == sum(blocks)
+
+
 def test_documents_of_the_mix(spark):
     docs = spark.createDataFrame([(1, "a b", "x", 0), (2, "c " * 98, "y", 0), (None, None, None, 1), (2, "c " * 98, "y", 0)],
                                  "doc_id long, text string, source string, taken int")
