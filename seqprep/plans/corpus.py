@@ -122,17 +122,20 @@ def masked_split(c: Corpus, split_name: str | None = None, epoch: int = 0, p=MAS
     return out.select("sample_id", "split", "epoch", "input_ids", "labels", "actions")
 
 
-def selected_positions(masked: DataFrame) -> DataFrame:
+def selected_positions(masked: DataFrame, next_id: int | None = None) -> DataFrame:
     """One row per selected position: label, corrupted id, action and context.
 
     ``context_id`` is the corrupted id before the position, or -1 at
-    position 0, so a label never leaks into its own context.
+    position 0, so a label never leaks into its own context.  With ``next_id``
+    there is also ``right``, the corrupted id after the position, or ``next_id`` at the end.
     """
     z = F.arrays_zip(F.col("input_ids").alias("x"), F.col("labels").alias("y"), F.col("actions").alias("a"))
     prev = F.when(F.col("pos") == 0, F.lit(-1)).otherwise(F.get(F.col("input_ids"), F.col("pos") - 1))
     ex = masked.select("sample_id", "epoch", "input_ids", F.posexplode(z).alias("pos", "z"))
     ex = ex.where(F.col("z.y") != -100)
+    right = [] if next_id is None else [F.coalesce(F.get(F.col("input_ids"), F.col("pos") + 1), F.lit(next_id)).alias("right")]
     return ex.select(
         "sample_id", F.col("epoch").cast("int").alias("epoch"), F.col("pos").cast("int").alias("pos"),
         F.col("z.y").alias("label"), F.col("z.x").alias("input_id"), F.col("z.a").alias("action"), prev.cast("int").alias("context_id"),
+        *right,
     )

@@ -59,12 +59,20 @@ TOKEN_PREDICTIONS = T.StructType([
     T.StructField("scored_at", T.TimestampType(), False),
 ])
 
+CHECKPOINT_WEIGHTS = T.StructType([
+    T.StructField("piece_id", T.LongType(), False),
+    T.StructField("param", T.StringType(), False),
+    T.StructField("row", T.IntegerType(), False),
+    T.StructField("weights", T.ArrayType(T.FloatType(), True), False),
+])
+
 TABLES = {
     "cell_corpus": CELL_CORPUS,
     "token_dictionary": TOKEN_DICTIONARY,
     "training_runs": TRAINING_RUNS,
     "step_log": STEP_LOG,
     "token_predictions": TOKEN_PREDICTIONS,
+    "checkpoint_weights": CHECKPOINT_WEIGHTS,
 }
 
 SAMPLES = T.StructType([
