@@ -14,6 +14,8 @@ from seqprep.operators import batching, cells, split
 from seqprep.operators.cells import CELL_COLUMNS
 from seqprep.plans.corpus import with_arrays
 from seqprep.plans.corpus import RUN_BATCH_SIZE, RUN_EPOCHS, RUN_EVAL_EVERY, RUN_MICROBATCH_SIZE, RUN_WORLD_SIZE, SEED, TEST_SIZE, Corpus
+from seqprep.session import job_dir
+from seqprep.sources.keyed_table import KeyedTable
 from seqprep.sources.tables import read_table
 from seqprep.sources.vocab import vocab_summary
 
@@ -21,9 +23,14 @@ PROFILE_BUCKET = 256
 
 
 def latest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per cell: the latest delivery wins, content unchecked."""
+    """One current row per cell: the latest delivery wins, content unchecked.
+
+    The rows are stored in a table keyed by cell, which later deliveries update in place.
+    """
+    table = KeyedTable(spark, f"{job_dir(spark, 'latest_cells')}/cells", ["cell_id"], "delivered_at")
     corpus = read_table(spark, tables_dir, "cell_corpus")
-    return cells.latest_cells(corpus).select(CELL_COLUMNS)
+    table.upsert(corpus)
+    return (table.read() if table.parts() else corpus).select(CELL_COLUMNS)
 
 
 def validate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

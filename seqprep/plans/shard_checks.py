@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seqprep.operators.table_diff import differing_keys
+from seqprep.sources.shards import SHARD_COLUMNS, SHARD_SCHEMA
+
 SHARD = ["set_id", "split", "shard_id"]
 
 
@@ -36,6 +39,34 @@ def shard_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_shard_order(read("shard_rows"), read("shard_manifest"))
 
 
+def seen_cells(rows: DataFrame) -> DataFrame:
+    """For each ordered pair of shard sets that share a cell, how many test cells of one the other trained on.
+
+    ``rows`` has set_id, split and cell_id, one row per stored sample; a cell counts once however often it is stored.
+    """
+    in_split = lambda name: F.max((F.col("split") == name).cast("int"))
+    cells = rows.groupBy("set_id", "cell_id").agg(in_split("train").alias("train"), in_split("test").alias("test"))
+    # a cell is in few sets, so listing its pairs of sets stays small
+    per_cell = cells.groupBy("cell_id").agg(F.collect_list(F.struct("set_id", "train", "test")).alias("sets"))
+    pairs = per_cell.select(F.explode("sets").alias("a"), "sets").select("a", F.explode("sets").alias("b"))
+    seen = pairs.groupBy(F.col("a.set_id").alias("train_set"), F.col("b.set_id").alias("test_set")).agg(
+        F.sum(F.col("a.train") * F.col("b.test")).cast("long").alias("n_seen"))
+    tests = cells.groupBy(F.col("set_id").alias("test_set")).agg(F.sum("test").cast("long").alias("n_test"))
+    share = F.when(F.col("n_test") > 0, F.col("n_seen") / F.col("n_test"))
+    return seen.join(tests, "test_set").select("train_set", "test_set", "n_test", "n_seen", share.alias("seen_share"))
+
+
+def seen_test_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many held-out cells of each stored shard set a model trained on another set has already seen."""
+    return seen_cells(spark.read.parquet(f"{tables_dir}/shard_rows.parquet"))
+
+
+def verify_copy(spark: SparkSession, source: str, copy: str) -> DataFrame:
+    """Samples that were lost, added, repeated or changed when the shards under ``source`` were copied to ``copy``."""
+    read = lambda path: spark.read.schema(SHARD_SCHEMA).parquet(f"{path}/shards").select(SHARD_COLUMNS)
+    return differing_keys(read(source), read(copy), ["sample_id"], ["input_ids", "length", "split", "ord", "shard_id"])
+
+
 def written_shards_check(spark: SparkSession, path: str) -> DataFrame:
     """The same check on a folder that ``write_shards`` wrote."""
     add_set = lambda df: df.withColumn("set_id", F.lit(0).cast("long"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqprep.operators import steps as S
+from seqprep.session import job_dir
+from seqprep.sources.keyed_table import KeyedTable
 from seqprep.sources.tables import read_table
 
 # Learning-rate schedule of the reference run: peak 5e-4, linear warm-up over
@@ -32,8 +34,11 @@ def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_step_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One clean row per (run_id, step): the highest attempt wins."""
-    return _clean(spark, tables_dir)
+    """One clean row per (run_id, step), the highest attempt, in a stored table that later records update."""
+    table = KeyedTable(spark, f"{job_dir(spark, 'ingest_step_log')}/steps", S.STEP_KEY, "attempt")
+    log = _log(spark, tables_dir)
+    table.upsert(log)
+    return (table.read() if table.parts() else log).select(log.columns)
 
 
 def throughput_by_config(spark: SparkSession, tables_dir: str) -> DataFrame:
