@@ -11,11 +11,13 @@ words they share are frequent and each copy's own words are rare, so wider
 weights would pull the copies apart.
 
 Buckets can be huge, so pairs aren't listed.  In each round one document of a
-bucket's largest class is compared with those of its other classes.  Linked
-classes merge.  Rounds go on while they help; then all pairs left between classes
-are compared, so no link between classes is lost.  Only pairs that
-can't be similar are left out: a document's shingles that no other document has
-bound its similarity to all of them.
+bucket's largest class is compared with those of its other classes; at first the
+one with the lowest id, as others may be copies of it, then one drawn for each
+bucket, so a document meets many.  Linked classes merge.
+Rounds go on while they help; then all pairs left between classes are compared,
+so no link between them is lost.  Only pairs that can't be similar are left out:
+a document's shingles that no other document has bound its similarity to all of
+them.
 """
 
 from __future__ import annotations
@@ -37,8 +39,9 @@ SIMILARITY = 0.8
 SAMPLES = 64
 BAND = 4
 #: All pairs left between classes are compared once there are at most so many for each
-#: document in a bucket, or once a round has left more than half of them.
+#: document in a bucket, or once a round after the first few has left more than half of them.
 FEW_PAIRS = 4
+LEAST_ROUNDS = 3
 #: Shingles are first counted together in this many counters, to leave out most that can't be frequent.
 COUNTERS = 1 << 18
 HASH_BITS = 44
@@ -304,13 +307,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     before = float("inf")
     for turn in count():
         members = buckets.join(classes, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
-        parts = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64(F.lit(turn), "id")).alias("pivot"))
-        mixed = parts.groupBy("bucket").agg(F.max_by(F.struct("pivot", "root"), F.struct("n", "root")).alias("largest"), F.count("*").alias("classes"),
+        parts = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64(F.lit(turn), "id", "bucket") if turn else F.col("id")).alias("pivot"))
+        mixed = parts.groupBy("bucket").agg(F.max_by(F.struct("pivot", "root"), F.struct("n", -F.col("root"))).alias("largest"), F.count("*").alias("classes"),
                                             F.expr("(sum(n) * sum(n) - sum(n * n)) / 2").alias("pairs"))
         mixed.where("classes > 1").write.parquet(f"{base}/mixed-{turn}")
         mixed = spark.read.parquet(f"{base}/mixed-{turn}")
         left = mixed.agg(F.sum("pairs")).first()[0] or 0
-        last, before = left <= FEW_PAIRS * n_texts or left > before / 2, left
+        last, before = left <= FEW_PAIRS * n_texts or (turn >= LEAST_ROUNDS and left > before / 2), left
         if last:
             pairs = _pairs_across_classes(members, texts, idf, similarity, f"{base}/rest")
         else:
