@@ -1,9 +1,9 @@
 """A Spark data source for corpora delivered as Arrow IPC files without a key.
 
 Accepts both framings, the stream format (schema, then record-batch
-messages) and the file format (with a footer index).  Planning opens each
-file memory-mapped and walks its record batches' metadata only; batch
-bodies are not read.  Consecutive batches are grouped into partitions of
+messages) and the file format (the same messages between marks, and a footer).
+Planning reads the headers of messages and seeks past their bodies, so it moves
+little data however large or remote the files are.  Consecutive batches are grouped into partitions of
 about ``rows_per_partition`` rows, so one large file is read by several
 tasks.  ``sample_id`` is the 0-based row ordinal over files sorted by name,
 then stored order.  Integer ids of any width become ``int``; null arrays and
@@ -18,6 +18,7 @@ with its end mark, as one without it may have lost rows.
 from __future__ import annotations
 
 import json
+import struct
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,6 +28,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "sample_id long, input_ids array<int>, length int"
 FILE_MAGIC = b"ARROW1"
+MESSAGE_MARK = b"\xff\xff\xff\xff"
+# Numbers of fields in the format's Message and RecordBatch tables, and of the header type
+HEADER_TYPE, HEADER, BODY_LENGTH, BATCH_ROWS, RECORD_BATCH = 1, 2, 3, 0, 3
 END_MARKS = (b"\xff\xff\xff\xff\0\0\0\0", b"\0\0\0\0")
 
 
@@ -38,7 +42,7 @@ class ArrowCorpusError(ValueError):
 class BatchRange(InputPartition):
     path: str
     framing: str  # "file" or "stream"
-    batches: list  # file framing: batch indices; stream framing: message offsets
+    batches: list  # where their messages start
     first_row: int
 
 
@@ -79,35 +83,56 @@ def _framing(f) -> str:
     return "file" if head == FILE_MAGIC else "stream"
 
 
-def _batch_layout(path: str) -> tuple[str, list[tuple[object, int]]]:
-    """``(framing, [(batch locator, n_rows), ...])`` from metadata only; raises ArrowCorpusError on damage."""
+def _batch_layout(path: str) -> tuple[str, list[tuple[int, int]]]:
+    """``(framing, [(message offset, n_rows), ...])`` from metadata only; raises ArrowCorpusError on damage."""
     try:
         return _read_layout(path)
     except (EOFError, OSError, pa.ArrowInvalid) as e:
         raise ArrowCorpusError(f"{path}: {e}") from e
 
 
-def _read_layout(path: str) -> tuple[str, list[tuple[object, int]]]:
+def _field(table: bytes, at: int, number: int, kind: str, default: int = 0) -> int:
+    """A field of the FlatBuffers table at ``at``; for an offset, where it points."""
+    index = at - struct.unpack_from("<i", table, at)[0]
+    entry = 4 + 2 * number
+    start = struct.unpack_from("<H", table, index + entry)[0] if entry < struct.unpack_from("<H", table, index)[0] else 0
+    if not start:
+        return default
+    value = struct.unpack_from(kind, table, at + start)[0]
+    return at + start + value if kind == "<I" else value
+
+
+def _read_layout(path: str) -> tuple[str, list[tuple[int, int]]]:
     with _open(path) as f:
         framing = _framing(f)
+        f.seek(0, 2)
+        size, offset, out = f.tell(), 0, []
         if framing == "file":
-            reader = pa.ipc.open_file(f)
-            return framing, [(i, reader.get_batch(i).num_rows) for i in range(reader.num_record_batches)]
-        reader = pa.ipc.open_stream(f)
-        schema = reader.schema
-        f.seek(0)
-        pa.ipc.read_message(f)  # schema message
-        out = []
+            f.seek(size - len(FILE_MAGIC))
+            if f.read(len(FILE_MAGIC)) != FILE_MAGIC:
+                raise EOFError("the file's end is missing")
+            offset = 8
         while True:
-            offset = f.tell()
-            if f.read(8) in END_MARKS:
-                break
             f.seek(offset)
-            msg = pa.ipc.read_message(f)
-            if msg.type != "record batch":
-                continue
-            out.append((offset, pa.ipc.read_record_batch(msg, schema).num_rows))
-        return framing, out
+            mark = f.read(8)
+            if mark in END_MARKS:
+                return framing, out
+            if len(mark) < 8:
+                raise EOFError("the end mark is missing")
+            # files of before 2019 have no mark of four bytes before the header's length
+            start = 8 if mark[:4] == MESSAGE_MARK else 4
+            length = struct.unpack("<i", mark[start - 4:start])[0]
+            f.seek(offset + start)
+            header = f.read(length)
+            if length <= 0 or len(header) < length:
+                raise EOFError("a message is cut off")
+            message = struct.unpack_from("<I", header)[0]
+            end = offset + start + length + _field(header, message, BODY_LENGTH, "<q")
+            if end > size:
+                raise EOFError("a record batch is cut off")
+            if _field(header, message, HEADER_TYPE, "<B") == RECORD_BATCH:
+                out.append((offset, _field(header, _field(header, message, HEADER, "<I"), BATCH_ROWS, "<q")))
+            offset = end
 
 
 def _normalise(batch: pa.RecordBatch, first_row: int) -> pa.RecordBatch:
@@ -148,19 +173,12 @@ class ArrowCorpusReader(DataSourceReader):
             return
         row = partition.first_row
         with _open(partition.path) as f:
-            if partition.framing == "file":
-                reader = pa.ipc.open_file(f)
-                for i in partition.batches:
-                    b = reader.get_batch(i)
-                    yield _normalise(b, row)
-                    row += b.num_rows
-            else:
-                schema = pa.ipc.open_stream(f).schema
-                for offset in partition.batches:
-                    f.seek(offset)
-                    b = pa.ipc.read_record_batch(pa.ipc.read_message(f), schema)
-                    yield _normalise(b, row)
-                    row += b.num_rows
+            schema = (pa.ipc.open_file if partition.framing == "file" else pa.ipc.open_stream)(f).schema
+            for offset in partition.batches:
+                f.seek(offset)
+                b = pa.ipc.read_record_batch(pa.ipc.read_message(f), schema)
+                yield _normalise(b, row)
+                row += b.num_rows
 
 
 class ArrowCorpusSource(DataSource):

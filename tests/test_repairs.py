@@ -1,5 +1,6 @@
 """Damaged Arrow files, empty splits, unknown runs, shard order and the scorer's memory."""
 
+import io
 from datetime import datetime, timedelta
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from seqprep.operators.scoring import residue_model_factory, score_batches
 from seqprep.operators.steps import speed_monitor
 from seqprep.plans.shard_checks import check_shard_order, written_shards_check
 from seqprep.plans.training_jobs import RunSettings, prepare_batches, run_shard_rows
+from seqprep.sources import arrow_ipc
 from seqprep.sources.arrow_ipc import ArrowCorpusError, _batch_layout, scan_arrow_corpus
 from seqprep.sources.shards import ShardError, scan_shards, write_shards
 
@@ -38,6 +40,25 @@ def test_cut_off_corpus_file_is_an_error(spark, tmp_path, framing):
             _batch_layout(str(cut))
 
 
+@pytest.mark.parametrize("framing", ["stream", "file"])
+def test_planning_reads_headers_only(tmp_path, monkeypatch, framing):
+    path, schema = tmp_path / "large.arrow", pa.schema([("input_ids", pa.list_(pa.int16())), ("length", pa.int32())])
+    with pa.OSFile(str(path), "wb") as sink, (pa.ipc.new_stream if framing == "stream" else pa.ipc.new_file)(sink, schema) as w:
+        for n in (40, 7, 0, 40):
+            w.write_batch(pa.record_batch([pa.array([[2] * 2048] * n, pa.list_(pa.int16())), pa.array([2048] * n, pa.int32())], schema=schema))
+    read = []
+
+    class Counted(io.FileIO):
+        def read(self, n=-1):
+            data = super().read(n)
+            read.append(len(data))
+            return data
+
+    monkeypatch.setattr(arrow_ipc, "_open", Counted)
+    assert [n for _, n in _batch_layout(str(path))[1]] == [40, 7, 0, 40]
+    assert sum(read) < path.stat().st_size / 100
+
+
 def test_split_without_rows(spark, tmp_path):
     rows = spark.createDataFrame([(1, [2, 3], 2, "test", 0), (2, [4], 1, "test", 1)], "sample_id long, input_ids array<int>, length int, split string, ord long")
     write_shards(rows, f"{tmp_path}/s", rows_per_shard=1)
