@@ -21,6 +21,7 @@ from seqprep.session import job_dir
 from seqprep.sources import shards as SH
 from seqprep.sources.arrow_ipc import scan_arrow_corpus
 from seqprep.sources.tables import read_table
+from seqprep.sources.vocab import read_vocab
 
 ROWS_PER_SHARD = 10_000
 RESUME_EPOCH = 5
@@ -128,16 +129,13 @@ def _write_prepared(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def prepare_run_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training and evaluation rows of the newest configured run, with its own settings, from stored shards."""
-    c = Corpus.open(spark, tables_dir)
-    shards = f"{job_dir(spark, 'prepare_run_data')}/shards"
-    build_shards_at(c, shards)
+def prepare_run_data(spark: SparkSession, tables_dir: str, shards: str) -> DataFrame:
+    """Training and evaluation rows of the newest configured run, with its own settings, from the shards stored at ``shards``."""
     newest = read_table(spark, tables_dir, "training_runs").orderBy(F.desc("created_at"), "run_id").first()
     if newest is None:
         raise ValueError(f"no training run is configured in {tables_dir}")
     run = RunSettings.of_run(newest)
-    rows = prepare_batches(run_shard_rows(spark, shards, run), c.vocab, run=run)
+    rows = prepare_batches(run_shard_rows(spark, shards, run), read_vocab(spark, tables_dir), run=run)
     return _write_prepared(spark, rows.select(F.lit(newest.run_id).cast("long").alias("run_id"), "*"))
 
 
