@@ -205,33 +205,42 @@ def read_block(coder: Coder, block: bytes) -> tuple[np.ndarray, np.ndarray, np.n
     return doc_ids, no_id.astype(bool), lengths.astype(np.int64), coder.decode(state, stream, n)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids``, the token ids with the end id as little-endian unsigned 32-bit integers."""
+def id_type(tokenizer: str, end_id: int) -> str:
+    """The little-endian integers that hold every id of the vocabulary."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFrame:
+    """``doc_id`` and ``ids``, the bytes of the token ids with the end id as integers of the type ``kind``."""
+    width = np.dtype(kind).itemsize
+
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, lengths = with_end_ids(*encoder(tokenizer).encode(part.column("text")), end_id)
-                ends = 4 * np.concatenate([[0], np.cumsum(lengths)])
-                data = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids.astype("<u4"))])
+                ends = width * np.concatenate([[0], np.cumsum(lengths)])
+                data = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids.astype(kind))])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), data.cast(pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def stored_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def stored_ids(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """All token ids of a column that ``encode_documents`` made, and the number in each row."""
     column = column.cast(pa.large_binary())
-    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // 4
-    return np.frombuffer(column.buffers()[2], "<u4")[ends[0]:ends[-1]], np.diff(ends)
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // np.dtype(kind).itemsize
+    return np.frombuffer(column.buffers()[2], kind)[ends[0]:ends[-1]], np.diff(ends)
 
 
-def count_tokens(encoded: DataFrame) -> np.ndarray:
+def count_tokens(encoded: DataFrame, kind: str) -> np.ndarray:
     """How often each token id occurs in the whole table; one number per vocabulary entry reaches the driver."""
     def run(batches):
         total = np.zeros(1, np.int64)
         for batch in batches:
             for part in slices(batch, "ids"):
-                n = np.bincount(stored_ids(part.column("ids"))[0], minlength=len(total))
+                n = np.bincount(stored_ids(part.column("ids"), kind)[0], minlength=len(total))
                 n[:len(total)] += total
                 total = n
         at = np.flatnonzero(total)
@@ -255,9 +264,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    encode_documents(docs, tokenizer, end_id).write.parquet(f"{folder}/encoded")
+    kind = id_type(tokenizer, end_id)
+    encode_documents(docs, tokenizer, end_id, kind).write.parquet(f"{folder}/encoded")
     encoded = spark.read.parquet(f"{folder}/encoded")
-    freq = frequency_table(count_tokens(encoded))
+    freq = frequency_table(count_tokens(encoded, kind))
     table = spark.sparkContext.broadcast(freq)
 
     def run(batches):
@@ -277,7 +287,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
             for batch in batches:
                 for part in slices(batch, "ids", 1 << 20):
-                    ids, lengths = stored_ids(part.column("ids"))
+                    ids, lengths = stored_ids(part.column("ids"), kind)
                     column = part.column("doc_id")
                     held.append((column.fill_null(0).to_numpy(), column.is_null().to_numpy(zero_copy_only=False), lengths, ids))
                     size += len(ids)
