@@ -120,25 +120,10 @@ def pad_batches(df: DataFrame, pad_id: int, keys=BATCH_KEY) -> DataFrame:
     ).drop("width")
 
 
-def collate_batches(df: DataFrame, keys=("split", "epoch", "rank", "step")) -> DataFrame:
-    """Stack each batch's rows into rectangular arrays ordered by ``slot``.
+def collate_batches(plan: DataFrame, keys=BATCH_KEY) -> DataFrame:
+    """One row per batch: its ``samples`` (slot, sample_id, input_ids) in slot order and their greatest length as ``width``.
 
     A batch holds at most ``batch_size`` rows, so each group is bounded.
     """
-    if "epoch" not in df.columns:
-        df = df.withColumn("epoch", F.lit(0))
-    extra = [c for c in ("global_step",) if c in df.columns]
-    rows = F.struct("slot", "sample_id", "input_ids", "attention_mask", "labels")
-    g = df.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in extra],
-        F.array_sort(F.collect_list(rows)).alias("_rows"),
-    )
-    return g.select(
-        *keys,
-        *extra,
-        F.size("_rows").cast("int").alias("n_samples"),
-        F.col("_rows.sample_id").alias("sample_ids"),
-        F.col("_rows.input_ids").alias("input_ids"),
-        F.col("_rows.attention_mask").alias("attention_mask"),
-        F.col("_rows.labels").alias("labels"),
-    )
+    samples = F.array_sort(F.collect_list(F.struct("slot", "sample_id", "input_ids")))
+    return plan.groupBy(*keys).agg(samples.alias("samples"), F.max("length").alias("width"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqprep.functions import draws
+from seqprep.operators.batching import pad_to
 
 IGNORE_LABEL = -100
 MASK_SHARE = "0.8"
@@ -94,6 +95,29 @@ def mask_tokens(
     return out.drop("_m", "_prefix")
 
 
+def mask_batches(batches: DataFrame, vocab_size: int, pad_id: int, mask_id: int, p=0.15, seed: int = 42) -> DataFrame:
+    """Replace each batch's ``samples`` by rectangular arrays of corrupted ids, attention and labels.
+
+    Takes batches of ``collate_batches``, repeated for each ``epoch``.  Each
+    sample gets the draws that :func:`mask_tokens` gives it outside a batch.
+    """
+    keyed = F.transform("samples", lambda s: F.struct(
+        s["sample_id"].alias("id"), s["input_ids"].alias("ids"), mask_prefix(s["sample_id"], F.col("epoch"), seed).alias("key")))
+    masked = F.transform(keyed, lambda s: F.struct(
+        s["id"].alias("id"), corrupt(s["ids"], s["key"], vocab_size, pad_id, mask_id, p).alias("tokens")))
+
+    def filled(value, fill: int) -> Column:
+        return F.transform("_m", lambda s: pad_to(F.transform(s["tokens"], value), F.col("width"), fill))
+
+    return batches.withColumn("_m", masked).withColumns({
+        "n_samples": F.size("samples"),
+        "sample_ids": F.transform("_m", lambda s: s["id"]),
+        "input_ids": filled(lambda t: t["input_id"], pad_id),
+        "attention_mask": filled(lambda t: F.lit(1), 0),
+        "labels": filled(lambda t: t["label"], IGNORE_LABEL),
+    }).drop("_m", "samples", "width")
+
+
 ACTIONS = ("none", "mask", "random", "keep")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from seqprep.operators.cells import upsert_latest
 
 STEP_KEY = ["run_id", "step"]
+#: Step numbers that one task orders at a time.
+STEPS_PER_BLOCK = 65_536
 
 
 def ingest_steps(log: DataFrame, current: DataFrame | None = None) -> DataFrame:
@@ -52,24 +54,42 @@ def epoch0_steps(clean: DataFrame) -> DataFrame:
     return clean.groupBy("run_id").agg(F.count_if(F.col("epoch") == 0).alias("S"))
 
 
-def speed_monitor(clean: DataFrame, runs: DataFrame, window: int = 500) -> DataFrame:
+def numbered_steps(clean: DataFrame, block: int = STEPS_PER_BLOCK) -> DataFrame:
+    """Each run's steps in order: 0-based ``k``, samples so far ``total`` and the run's first ``ts_0``.
+
+    Rows are counted inside blocks of step numbers, then moved on by the rows
+    of all earlier blocks.  So a long run is numbered by many tasks, and only
+    one row per block is ordered over the whole run.
+    """
+    rows = clean.select("run_id", F.floor(F.col("step") / block).alias("block"), "step", "ts", "n_samples")
+    sums = rows.groupBy("run_id", "block").agg(F.count("*").alias("n"), F.sum("n_samples").alias("samples"), F.min_by("ts", "step").alias("ts"))
+    of_run = Window.partitionBy("run_id").orderBy("block")
+    before = of_run.rowsBetween(Window.unboundedPreceding, -1)
+    up_to = of_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sums.select(
+        "run_id", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("k_0"),
+        F.coalesce(F.sum("samples").over(before), F.lit(0)).alias("total_0"), F.first("ts").over(up_to).alias("ts_0"))
+    in_block = Window.partitionBy("run_id", "block").orderBy("step")
+    so_far = F.sum("n_samples").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumns({"k": F.row_number().over(in_block) - 1, "total": F.coalesce(so_far, F.lit(0))})
+    return rows.join(offsets, ["run_id", "block"]).select(
+        "run_id", "step", "ts", "ts_0", (F.col("k") + F.col("k_0")).alias("k"), (F.col("total") + F.col("total_0")).alias("total"))
+
+
+def speed_monitor(clean: DataFrame, runs: DataFrame, window: int = 500, block: int = STEPS_PER_BLOCK) -> DataFrame:
     """Rolling samples per second and time remaining at every clean step.
 
     Rows of a run are ordered by step with 0-based index k.  samples_per_sec
     is the samples of rows k-w+1..k over ts_k - ts_(k-w); NULL for k < w or
     when no time passed.  ``eta_sec = (total_steps - step - 1) * (ts_k - ts_0) / k``
     with ``total_steps = max_epochs * S``; NULL at k = 0 or for an unknown run, and floored at 0.
-    The sliding frame holds ``window`` rows; Spark spills a long run's rows
-    to disk rather than holding them in memory.
+    Row k-w is found by a join on k, so no task needs a whole run.
     """
-    by_run = Window.partitionBy("run_id").orderBy("step")
-    k = F.row_number().over(by_run) - 1
-    rows = clean.select("run_id", "step", "ts", "n_samples").withColumn("k", k)
-    rows = rows.withColumn("win_samples", F.sum("n_samples").over(by_run.rowsBetween(1 - window, 0)))
-    rows = rows.withColumn("ts_back", F.lag("ts", window).over(by_run))
-    rows = rows.withColumn("ts_0", F.first("ts").over(by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    rows = numbered_steps(clean, block)
+    back = rows.select("run_id", (F.col("k") + window).alias("k"), F.col("ts").alias("ts_back"), F.col("total").alias("total_back"))
+    rows = rows.join(back, ["run_id", "k"], "left")
     span = seconds_between(F.col("ts"), F.col("ts_back"))
-    sps = F.when((F.col("k") >= window) & (span > 0), F.col("win_samples") / span)
+    sps = F.when(span > 0, (F.col("total") - F.col("total_back")) / span)
     totals = epoch0_steps(clean).join(runs.select("run_id", "max_epochs"), "run_id", "left").select(
         "run_id", (F.col("max_epochs") * F.col("S")).cast("long").alias("total_steps")
     )

@@ -25,6 +25,7 @@ from seqprep.sources.vocab import read_vocab
 
 ROWS_PER_SHARD = 10_000
 RESUME_EPOCH = 5
+STEPS_PER_FILE = 100
 
 
 def build_shards_at(c: Corpus, path: str, overwrite: bool = False) -> DataFrame:
@@ -146,12 +147,78 @@ def prepare_train_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_prepared(spark, rows)
 
 
+BATCH_ARRAYS = ["n_samples", "sample_ids", "input_ids", "attention_mask", "labels"]
+
+
+def collated_batches(shard_rows: DataFrame, vocab, run: RunSettings = RunSettings()) -> DataFrame:
+    """The run's batches as rectangular arrays: grouped once, then repeated for each epoch and masked in place."""
+    plan = batching.assign_batches(shard_rows, run.batch_size, run.world_size, run.microbatch_size, run.limits())
+    batches = batching.expand_epochs(batching.collate_batches(plan), run.epochs, run.eval_every)
+    rows = masking.mask_batches(batches, vocab.vocab_size, vocab.pad_id, vocab.mask_id, run.mask_prob, run.seed)
+    return rows.select("split", F.col("epoch").cast("int").alias("epoch"), "rank", "step", "global_step", *BATCH_ARRAYS)
+
+
 def collate_train_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each batch of prepared rows stacked into rectangular arrays, ordered by slot."""
+    """Each batch of the reference run stacked into rectangular arrays, ordered by slot."""
+    c = Corpus.open(spark, tables_dir)
+    return collated_batches(_shard_rows(spark, c, "collate_train_batches"), c.vocab)
+
+
+@dataclass(frozen=True)
+class Stop:
+    """Where a run stopped: every device had finished this epoch's train steps below ``step``."""
+
+    epoch: int
+    step: int
+
+
+def batches_after_stop(shard_rows: DataFrame, run: RunSettings, stop: Stop, world_size: int) -> DataFrame:
+    """The batches a stopped run still has to go through, dealt out anew to ``world_size`` devices.
+
+    In the epoch of the stop these are the train samples that no finished step
+    used, and its evaluation if it has one; after it, all samples of each epoch.
+    A train sample is used once an epoch, however many devices go on.
+    Batches of one device that are near in order are made by the same task.
+    """
+    used = stop.step * run.batch_size * run.world_size
+    planned = batching.assign_batches(shard_rows, run.batch_size, run.world_size, None, run.limits())
+    planned = planned.select("split", "ord", "sample_id", "input_ids", "length")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        rows = batching.assign_batches(rows, run.batch_size, world_size)
+        rows = rows.withColumn("block", F.expr(f"cast(step div {STEPS_PER_FILE} as int)"))
+        return batching.collate_batches(rows.repartition("split", "rank", "block"), ("split", "rank", "block", "step"))
+
+    rest = dealt(planned.where((F.col("split") == "train") & (F.col("ord") >= used)).withColumn("ord", F.col("ord") - used))
+    rest = rest.withColumn("epoch", F.lit(stop.epoch))
+    later = F.sequence(F.lit(stop.epoch), F.lit(run.epochs - 1))
+    evaluates = (F.col("epoch") + 1) % run.eval_every == 0
+    whole = dealt(planned).withColumn("epoch", F.explode(later))
+    whole = whole.where(F.when(F.col("split") == "test", evaluates).otherwise(F.col("epoch") > stop.epoch))
+    return rest.unionByName(whole)
+
+
+def export_batches(batches: DataFrame, vocab, run: RunSettings, path: str) -> DataFrame:
+    """Mask batches and write each device its own files; return them as read back.
+
+    A device reads ``rank=<r>/epoch=<e>/split=<s>/block=<b>`` by epoch, train
+    before test, and by block; a file's rows are in training order.
+    """
+    order = ["rank", "epoch", "split", "block"]
+    rows = masking.mask_batches(batches.sortWithinPartitions(*order, "step"), vocab.vocab_size, vocab.pad_id, vocab.mask_id, run.mask_prob, run.seed)
+    rows.write.option("compression", "zstd").partitionBy(*order).parquet(path)
+    return batches.sparkSession.read.schema(rows.schema).parquet(path).select("split", "epoch", "rank", "step", *BATCH_ARRAYS)
+
+
+def export_trainer_batches(spark: SparkSession, tables_dir: str, epoch: int = 7, world_size: int = 4) -> DataFrame:
+    """What the reference run still has to train on after stopping halfway through an epoch, for fewer devices."""
     c = Corpus.open(spark, tables_dir)
-    rows = prepare_batches(_shard_rows(spark, c, "collate_train_batches"), c.vocab)
-    out = batching.collate_batches(rows)
-    return out.select("split", "epoch", "rank", "step", "global_step", "n_samples", "sample_ids", "input_ids", "attention_mask", "labels")
+    run = RunSettings()
+    rows = _shard_rows(spark, c, "export_trainer_batches")
+    train = batching.assign_batches(rows.where("split = 'train'"), run.batch_size, run.world_size, None, run.limits())
+    steps = train.agg(F.coalesce(F.max("step") + 1, F.lit(0))).first()[0]
+    batches = batches_after_stop(rows, run, Stop(epoch, steps // 2), world_size)
+    return export_batches(batches, c.vocab, run, f"{job_dir(spark, 'export_trainer_batches')}/batches")
 
 
 def resume_after_crash(spark: SparkSession, tables_dir: str) -> DataFrame:
