@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def write_batch(path: str):
     def write(df: DataFrame, batch_id: int) -> None:
@@ -19,16 +22,25 @@ def write_batch(path: str):
     return write
 
 
-def run_available(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "update") -> None:
-    """Process every file available now, then stop; progress lives in ``checkpoint``."""
-    q = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch(path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def run_available(stream: DataFrame, write, checkpoint: str, output_mode: str = "update") -> None:
+    """Pass every file available now to ``write(batch, batch_id)``, then stop; progress lives in ``checkpoint``.
+
+    State is kept in RocksDB, on disk, as it grows with the keys seen.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def current_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:

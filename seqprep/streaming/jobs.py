@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from seqprep.functions import cells as C
 from seqprep.operators import masking, metrics as M, split
 from seqprep.schemas import CELL_CORPUS, STEP_LOG, TOKEN_PREDICTIONS
+from seqprep.session import ship_package
 from seqprep.streaming import changelog
+from seqprep.streaming.run_progress import PROGRESS, STEPS_PER_STATE, RunProgress
 
 LATE_AFTER_SEC = 3600
 
@@ -38,7 +40,7 @@ def corpus_profile_stream(spark: SparkSession, source: str, out: str, files_per_
     per_cell = s.select("cell_id", "delivered_at", size.alias("size")).groupBy("cell_id").agg(
         F.max_by("size", "delivered_at").alias("size"), F.max("delivered_at").alias("delivered_at")
     )
-    changelog.run_available(per_cell, f"{out}/cells", f"{out}/checkpoint", "update")
+    changelog.run_available(per_cell, changelog.write_batch(f"{out}/cells"), f"{out}/checkpoint", "update")
 
 
 def corpus_profile_view(spark: SparkSession, out: str, bucket: int = 256) -> DataFrame:
@@ -54,31 +56,35 @@ def corpus_profile_view(spark: SparkSession, out: str, bucket: int = 256) -> Dat
 
 
 def run_summary_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> None:
-    """Upsert a step table keyed by (run_id, step) as step records stream in.
+    """Upsert a run table keyed by run_id as step records stream in.
 
-    State per step: the highest attempt's ts and samples, plus raw and late
-    row counts; late, repeated and out-of-order rows are all absorbed.
+    State holds each step's highest attempt, in blocks of steps.  A batch
+    changes the sums of the blocks it touches; their runs are then summed anew
+    over one small row per block.
     """
+    ship_package()
     s = _read(spark, STEP_LOG, source, files_per_trigger)
-    late = (F.unix_micros("logged_at") - F.unix_micros("ts")) > LATE_AFTER_SEC * 1_000_000
-    per_step = s.withColumn("late", late).groupBy("run_id", "step").agg(
-        F.max_by(F.struct("ts", "n_samples"), "attempt").alias("best"),
-        F.count(F.lit(1)).alias("n_raw"),
-        F.count_if(F.col("late")).alias("n_late"),
-    ).select("run_id", "step", F.col("best.ts").alias("ts"), F.col("best.n_samples").alias("n_samples"), "n_raw", "n_late")
-    changelog.run_available(per_step, f"{out}/steps", f"{out}/checkpoint", "update")
+    ts = F.unix_micros("ts")
+    late = (F.unix_micros("logged_at") - ts > LATE_AFTER_SEC * 1_000_000).cast("int")
+    rows = s.select("run_id", F.floor(F.col("step") / STEPS_PER_STATE).alias("block"), F.col("step").cast("long").alias("step"),
+                    "attempt", ts.alias("ts"), "n_samples", F.coalesce(late, F.lit(0)).alias("late"))
+    changed = rows.groupBy("run_id", "block").transformWithStateInPandas(RunProgress(), PROGRESS, "Update", "None")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(f"{out}/blocks")(batch, batch_id)
+        touched = spark.read.parquet(f"{out}/blocks/batch_id={batch_id}").select("run_id").distinct()
+        blocks = changelog.current_rows(spark, f"{out}/blocks", ["run_id", "block"]).join(touched, "run_id", "left_semi")
+        runs = blocks.groupBy("run_id").agg(
+            F.sum("n_rows").alias("n_rows_received"), F.sum("n_late").alias("n_late"), F.sum("n_steps").alias("n_steps"),
+            F.max("last_step").alias("last_step"), F.timestamp_micros(F.max("last_ts")).alias("last_ts"), F.sum("n_samples").alias("n_samples"))
+        changelog.write_batch(f"{out}/runs")(runs, batch_id)
+
+    changelog.run_available(changed, write, f"{out}/checkpoint", "update")
 
 
 def run_summary_view(spark: SparkSession, out: str) -> DataFrame:
-    cur = changelog.current_rows(spark, f"{out}/steps", ["run_id", "step"])
-    return cur.groupBy("run_id").agg(
-        F.sum("n_raw").cast("long").alias("n_rows_received"),
-        F.sum("n_late").cast("long").alias("n_late"),
-        F.count(F.lit(1)).alias("n_steps"),
-        F.max("step").alias("last_step"),
-        F.max("ts").alias("last_ts"),
-        F.sum("n_samples").cast("long").alias("n_samples"),
-    )
+    """The run table as of the last batch."""
+    return changelog.current_rows(spark, f"{out}/runs", ["run_id"])
 
 
 def checkpoint_metrics_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> None:
@@ -97,7 +103,7 @@ def checkpoint_metrics_stream(spark: SparkSession, source: str, out: str, files_
         F.sum(M.top1_hit(F.col("top_ids"), F.col("label")).cast("long")).alias("h1"),
         F.sum(M.topk_hit(F.col("top_ids"), F.col("label")).cast("long")).alias("h5"),
     )
-    changelog.run_available(g, f"{out}/metrics", f"{out}/checkpoint", "complete")
+    changelog.run_available(g, changelog.write_batch(f"{out}/metrics"), f"{out}/checkpoint", "complete")
 
 
 def checkpoint_metrics_view(spark: SparkSession, out: str) -> DataFrame:
