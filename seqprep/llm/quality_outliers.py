@@ -4,7 +4,8 @@ Every document gets a few counts.  Clear failures go by rule.  For the others,
 the counts become a vector of ratios.  Each language and source gets the mean
 and covariance of its most central three quarters (minimum covariance
 determinant, found by repeated concentration steps), so junk can't widen its
-own limits.  Documents far from the centre by Mahalanobis distance go.
+own limits.  Small groups lean on their language's.  Documents far from the
+centre by Mahalanobis distance go.
 
 Everything is DataFrame expressions; the repeated steps read a narrow table of
 vectors, not the texts.
@@ -25,8 +26,10 @@ MAX_REPEAT_PERCENT = 50
 #: Share of a group that counts as central.
 CENTRAL = 0.75
 STEPS = 4
-#: Groups with fewer documents are judged together, in one group of their own.
-MIN_GROUP = 100
+#: Documents that a language weighs against those of one of its sources, and all languages against one.
+PRIOR = 100
+#: Tables of up to this many groups, of some 200 bytes each, are broadcast; larger ones are joined by a shuffle.
+MAX_BROADCAST_GROUPS = 100_000
 #: Standard deviation added to each ratio: a difference of this size is never remarkable.
 SLACK = 0.03
 #: Mahalanobis distance beyond which a document is an outlier; wide, as ratios of short clean texts have long tails.
@@ -77,11 +80,31 @@ def quality_vector() -> list[Column]:
             F.sqrt(F.col("n_repeat_words") / words), F.log1p("n_dup_lines") / 10]
 
 
-def _shapes(central: DataFrame, n: int, slack: float) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of each group's central rows."""
+def _by_group(rows: DataFrame, stats: dict[str, Column], counted: Column | None = None) -> DataFrame:
+    """One row per group with its statistics over the counted rows, drawn towards its language's, and those towards all rows'.
+
+    A group of n rows weighs n against ``PRIOR`` for its language.  So large
+    groups have estimates of their own, small ones lean on their language, and
+    there is no size at which the rule changes.
+    """
+    levels = rows.rollup("lang", "grp").agg(F.count_if(F.lit(True) if counted is None else counted).alias("n"), *[c.alias(name) for name, c in stats.items()])
+    levels = levels.checkpoint()  # one row per group; also keeps each step's plan from holding all earlier ones
+    part = lambda rows, prefix, *keys: rows.select(*keys, *[F.col(c).alias(prefix + c) for c in ("n", *stats)])
+    groups = part(levels.where("grp is not null"), "own_", "lang", "grp")
+    groups = groups.join(part(levels.where("grp is null and lang is not null"), "lang_", "lang"), "lang")
+    groups = groups.join(F.broadcast(part(levels.where("lang is null"), "all_")))  # the second table has one row
+
+    def towards(prefix: str, name: str, wider: Column) -> Column:
+        n = F.col(f"{prefix}_n")
+        return (n * F.coalesce(f"{prefix}_{name}", F.lit(0.0)) + PRIOR * wider) / (n + PRIOR)
+
+    groups = groups.select("grp", *[towards("own", c, towards("lang", c, F.col(f"all_{c}"))).alias(c) for c in stats])
+    return F.broadcast(groups) if levels.count() <= MAX_BROADCAST_GROUPS else groups
+
+
+def _factored(shapes: DataFrame, n: int, slack: float) -> DataFrame:
+    """Replace the covariances c<i>_<j> by their Cholesky factor l<i>_<j>."""
     pairs = [(i, j) for i in range(n) for j in range(i + 1)]
-    shapes = central.groupBy("grp").agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(n)],
-                                        *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i, j in pairs])
     for i, j in pairs:
         rest = F.col(f"c{i}_{j}") + (slack ** 2 if i == j else 0)
         for k in range(j):
@@ -91,64 +114,61 @@ def _shapes(central: DataFrame, n: int, slack: float) -> DataFrame:
 
 
 def robust_distances(vectors: DataFrame, n: int, slack: float = SLACK) -> DataFrame:
-    """Add ``distance`` to rows with a group ``grp`` and coordinates x0 to x(n-1).
+    """Add ``distance`` to rows with a ``lang``, a group ``grp`` within it and coordinates x0 to x(n-1).
 
     Each group starts from its medians and typical deviations.  In every step
     the rows nearest to the centre give the next mean and covariance.
     """
-    def nearest(rows: DataFrame) -> DataFrame:
-        limit = rows.groupBy("grp").agg(F.percentile_approx("d2", F.lit(CENTRAL), F.lit(1000)).alias("limit"))
-        return rows.join(limit, "grp").where("d2 <= limit")
+    x = [F.col(f"x{i}") for i in range(n)]
+    m = [F.col(f"m{i}") for i in range(n)]
+    median = lambda c: F.percentile_approx(c, F.lit(0.5), F.lit(1000))
 
     def measured(shapes: DataFrame) -> DataFrame:
-        rows = vectors.join(shapes, "grp")
+        rows = vectors.join(_factored(shapes, n, slack).checkpoint(), "grp")
         for i in range(n):  # forward substitution in the Cholesky factor
-            rest = F.col(f"x{i}") - F.col(f"m{i}")
+            rest = x[i] - m[i]
             for j in range(i):
                 rest = rest - F.col(f"l{i}_{j}") * F.col(f"y{j}")
             rows = rows.withColumn(f"y{i}", rest / F.col(f"l{i}_{i}"))
         return rows.withColumn("d2", sum(F.col(f"y{i}") ** 2 for i in range(n))).select(*vectors.columns, "d2")
 
-    median = lambda c: F.percentile_approx(c, F.lit(0.5), F.lit(1000))
-    centres = vectors.groupBy("grp").agg(*[median(f"x{i}").alias(f"m{i}") for i in range(n)])
-    spread = vectors.join(centres, "grp").groupBy("grp").agg(*[median(F.abs(F.col(f"x{i}") - F.col(f"m{i}"))).alias(f"s{i}") for i in range(n)])
-    scaled = sum(((F.col(f"x{i}") - F.col(f"m{i}")) / (F.col(f"s{i}") * 1.4826 + slack)) ** 2 for i in range(n))
-    rows = vectors.join(centres, "grp").join(spread, "grp").withColumn("d2", scaled).select(*vectors.columns, "d2")
+    centred = vectors.join(_by_group(vectors, {f"m{i}": median(x[i]) for i in range(n)}), "grp")
+    spread = _by_group(centred, {f"s{i}": median(F.abs(x[i] - m[i])) for i in range(n)})
+    scaled = sum(((x[i] - m[i]) / (F.col(f"s{i}") * 1.4826 + slack)) ** 2 for i in range(n))
+    rows = centred.join(spread, "grp").select(*vectors.columns, scaled.alias("d2"))
     for _ in range(STEPS):
-        # one row per group; writing it keeps each step's plan from holding all earlier ones
-        rows = measured(_shapes(nearest(rows), n, slack).checkpoint())
+        rows = rows.join(_by_group(rows, {"limit": F.percentile_approx("d2", F.lit(CENTRAL), F.lit(1000))}), "grp")
+        central = F.col("d2") <= F.col("limit") * (1 + 1e-9)  # a lone row is its own limit but for rounding
+        means = {f"m{i}": F.avg(F.when(central, x[i])) for i in range(n)}
+        spreads = {f"c{i}_{j}": F.covar_pop(F.when(central, x[i]), x[j]) for i in range(n) for j in range(i + 1)}
+        rows = measured(_by_group(rows, means | spreads, central))
     # the central rows spread less than all rows do: scale to the median that normal vectors have
-    typical = rows.groupBy("grp").agg(median("d2").alias("typical"))
     normal = n * (1 - 2 / (9 * n)) ** 3
     scale = F.least(normal / F.greatest("typical", F.lit(1e-9)), F.lit(1.0))
-    return rows.join(typical, "grp").withColumn("distance", F.sqrt(F.col("d2") * scale)).drop("d2", "typical")
+    rows = rows.join(_by_group(rows, {"typical": median("d2")}), "grp")
+    return rows.select(*vectors.columns, F.sqrt(F.col("d2") * scale).alias("distance"))
 
 
 def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
-    """The counts of every document, ``base_failed``, ``distance`` and ``kept``.
+    """The counts of every document, ``base_failed``, ``kept`` and ``distance``.
 
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; null languages
     and sources are groups like others, and repeated rows are judged alike.
-    Texts that fail the rules have no distance.  Groups of fewer than
-    ``MIN_GROUP`` documents are judged together, and if even those are too few,
-    they are kept.
+    Texts of any length are counted whole.  Those that fail the rules have no distance.
     """
     spark = docs.sparkSession
     path = f"{job_dir(spark, 'quality')}/counts"
-    text_counts(docs).write.parquet(path)
+    text_counts(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     counts = spark.read.parquet(path)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    counts = counts.withColumn("base_failed", failed)
+    keys = [F.to_json(F.struct("lang")).alias("lang"), F.to_json(F.struct("lang", "source")).alias("grp")]
     vector = quality_vector()
-    counts = counts.withColumn("base_failed", failed).withColumn("row", F.monotonically_increasing_id())
-    own = F.to_json(F.struct("lang", "source"))
-    vectors = counts.where("not base_failed").select("row", own.alias("own"), *[v.alias(f"x{i}") for i, v in enumerate(vector)])
-    groups = vectors.groupBy("own").agg((F.count("*") >= MIN_GROUP).alias("large"))
-    vectors = vectors.join(groups, "own").withColumn("grp", F.when(F.col("large"), F.col("own")).otherwise("")).drop("own", "large")
-    distances = robust_distances(vectors, len(vector)).select("row", "grp", "distance")
-    few = distances.where("grp = ''").agg((F.count("*") < MIN_GROUP).alias("few"))
-    distances = distances.join(F.broadcast(few)).select("row", F.expr("if(grp = '' and few, null, distance)").alias("distance"))
+    vectors = counts.where("not base_failed").select("row", *keys, *[v.alias(f"x{i}") for i, v in enumerate(vector)])
+    distances = robust_distances(vectors, len(vector)).select("row", "distance")
     judged = counts.join(distances, "row", "left").drop("row", "lang", "source")
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance))
+    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)
+    return judged.select(*[c for c in judged.columns if c != "distance"], kept.alias("kept"), "distance")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,10 +40,51 @@ def test_outliers_do_not_hide_each_other(spark):
     rng = np.random.default_rng(1)
     inner = rng.multivariate_normal([1, 2], [[1, 0.9], [0.9, 1]], 900)
     outer = rng.multivariate_normal([1 + 3, 2 - 3], [[0.01, 0], [0, 0.01]], 150)
-    rows = [("g", i, float(a), float(b)) for i, (a, b) in enumerate(np.concatenate([inner, outer]))]
-    vectors = spark.createDataFrame(rows + [("one", -1, 5.0, 5.0)], "grp string, row long, x0 double, x1 double")
+    rows = [("en", "g", i, float(a), float(b)) for i, (a, b) in enumerate(np.concatenate([inner, outer]))]
+    alone = [("en", "far", -1, 9.0, -9.0), ("en", "near", -2, 1.5, 2.5)]  # judged by their language
+    vectors = spark.createDataFrame(rows + alone, "lang string, grp string, row long, x0 double, x1 double")
     got = {r.row: r.distance for r in robust_distances(vectors, 2).collect()}
-    assert min(got[i] for i in range(900, 1050)) > 8 and max(got[i] for i in range(900)) < 6 and got[-1] == 0
+    assert min(got[i] for i in range(900, 1050)) > 8 and max(got[i] for i in range(900)) < 6
+    assert got[-1] > 8 and got[-2] < 3
+
+
+def plain_distances(groups, x, slack=0.03, prior=100):
+    """The estimates and distances of all rows, in NumPy; ``groups`` holds each row's (language, group)."""
+    n, d = x.shape
+    at = lambda values, share: np.sort(values)[int(np.ceil(share * len(values))) - 1]
+
+    def by_group(stat, counted=np.ones(n, bool)):
+        def drawn(rows, wider):
+            rows = rows & counted
+            k = rows.sum()
+            return (k * stat(rows) + prior * wider) / (k + prior) if k else wider
+
+        whole = stat(counted)
+        lang = lambda g: np.array([h[0] == g[0] for h in groups])
+        return [drawn(np.array([h == g for h in groups]), drawn(lang(g), whole)) for g in groups]
+
+    medians = lambda v: by_group(lambda rows: np.array([at(v[rows, i], 0.5) for i in range(d)]))
+    off = x - np.array(medians(x))
+    d2 = ((off / (np.array(medians(abs(off))) * 1.4826 + slack)) ** 2).sum(axis=1)
+    for _ in range(4):
+        central = d2 <= np.array(by_group(lambda rows: at(d2[rows], 0.75))) * (1 + 1e-9)
+        means = by_group(lambda rows: x[rows].mean(axis=0), central)
+        spreads = by_group(lambda rows: np.cov(x[rows].T, bias=True), central)
+        d2 = np.array([(v - m) @ np.linalg.solve(c + slack ** 2 * np.eye(d), v - m) for v, m, c in zip(x, means, spreads)])
+    typical = np.array(by_group(lambda rows: at(d2[rows], 0.5)))
+    return np.sqrt(d2 * np.minimum(d * (1 - 2 / (9 * d)) ** 3 / typical, 1))
+
+
+def test_distances_equal_numpy(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    groups = [("en", "en-a")] * 120 + [("en", "en-b")] * 7 + [("fr", "fr-a")] * 30 + [("de", "de-a")]
+    x = rng.normal(size=(len(groups), 3)) * [1, 2, 0.5] + rng.normal(size=3)
+    x[::9] += 12  # made-up junk
+    rows = [(*g, i, *map(float, v)) for i, (g, v) in enumerate(zip(groups, x))]
+    vectors = spark.createDataFrame(rows, "lang string, grp string, row long, x0 double, x1 double, x2 double")
+    monkeypatch.setattr("seqprep.llm.quality_outliers.MAX_BROADCAST_GROUPS", 0)  # the other tests broadcast the groups
+    got = {r.row: r.distance for r in robust_distances(vectors, 3).collect()}
+    assert np.allclose([got[i] for i in range(len(x))], plain_distances(groups, x), rtol=1e-6)
 
 
 def test_empty_table(spark):
