@@ -196,6 +196,28 @@ def test_scoring_matches_brute_force_at_any_batch_size(spark, budget):
     assert sorted((r.sample_id, r.pos) for r in masked) == [(1, 1), (1, 3), (2, 0)]
 
 
+def test_shared_logits_are_reduced_once_and_equal_full_ones(spark):
+    V, data = 600, [(i, 0, [(i * j) % 600 for j in range(1, 40)], [-100 if j % 3 else j * i % 600 for j in range(1, 40)]) for i in range(9)]
+    df = spark.createDataFrame([*data, (90, 0, None, None), (91, 0, [4], None)], "sample_id long, epoch int, input_ids array<int>, labels array<int>")
+
+    def full():
+        model = residue_model_factory(V)()
+
+        def logits(ids, mask):
+            shared = model(ids, mask)
+            return shared.table[shared.rows]
+
+        return logits
+
+    def rows(factory, positions):
+        found = score_batches(df, V, 0, factory, 5, positions, logits_budget_bytes=V * 8 * 50).collect()
+        return sorted((r.sample_id, r.pos, r.label, r.label_logprob and round(r.label_logprob, 12), r.top_ids, [round(x, 12) for x in r.top_logprobs]) for r in found)
+
+    for positions in ("all", "masked"):
+        assert rows(residue_model_factory(V), positions) == rows(full, positions)
+    assert len(rows(full, "all")) == 9 * 39 + 1
+
+
 def test_count_model_sums_to_one_and_top_k(spark):
     V = 6
     d = spark.createDataFrame([("<pad>", 0), ("<mask>", 1)] + [(f"g{i}", i) for i in range(2, V)], "token string, token_id int")
