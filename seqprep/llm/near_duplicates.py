@@ -17,7 +17,9 @@ bucket, so a document meets many.  Linked classes merge.
 Rounds go on while they help; then all pairs left between classes are compared,
 so no link between them is lost.  Only pairs that can't be similar are left out:
 a document's shingles that no other document has bound its similarity to all of
-them.
+them, and a sketch of 1,024 bits tells in how many shingles two documents differ
+at least.  So a large group of texts that differ a little too much costs a
+comparison of bits for each pair, and of texts for few.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ LEAST_ROUNDS = 3
 #: Shingles are first counted together in this many counters, to leave out most that can't be frequent.
 COUNTERS = 1 << 18
 HASH_BITS = 44
+#: Bits of the sketch that bounds how far two texts differ; it tells little of texts with many more shingles than this.
+SKETCH_BITS = 1024
 #: Weight of a rare shingle; one that all documents have weighs 1.
 RARE_WEIGHT = 1.1
 #: Shingles in a smaller share of the documents than this all count as rare.  The
@@ -216,28 +220,58 @@ def shared_weights(texts: DataFrame, idf) -> DataFrame:
                                    F.sum(F.when(whole, F.col("weight")).otherwise(-F.col("weight"))).alias("shared"))
 
 
+def difference_sketches(texts: DataFrame) -> DataFrame:
+    """``id``, the number ``n`` of shingles with repeats, and ``odd``: a bit for each cell that holds an odd number of them.
+
+    Where the bits of two texts differ, one has a shingle more often than the
+    other.  So the texts differ in at least as many shingles as in bits.
+    """
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, counts, first = shingles(part.column("text"))
+                row = np.repeat(np.arange(len(part)), np.diff(first))
+                odd = counts % 2 == 1
+                cell = row[odd] * SKETCH_BITS + (mix(hashes[odd]) % np.uint64(SKETCH_BITS)).astype(np.int64)
+                bits = np.zeros(len(part) * SKETCH_BITS // 64, np.uint64)
+                np.bitwise_xor.at(bits, cell // 64, np.uint64(1) << (cell % 64).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(np.bincount(row, counts, len(part)).astype(np.int64)),
+                     pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * (SKETCH_BITS // 64), bits.view(np.int64))],
+                    ["id", "n", "odd"])
+
+    return texts.mapInArrow(run, "id long, n long, odd array<long>")
+
+
 def _pairs_across_classes(members: DataFrame, texts: DataFrame, idf, similarity: float, folder: str) -> DataFrame:
     """All pairs (a, b) in a common bucket but not in one class, except those whose weights rule out the similarity.
 
     What two sets share is at most what either shares with anyone.  So a set of
     weight w and shared weight s is similar only to sets of a weight up to its
     reach, s * (1 + 1 / similarity) - w, and each must be in the other's reach.
-    Sets that reach the similarity without weights can have a little less with them.
+    Sets that reach the similarity without weights can have a little less with them,
+    and the other way round.  Without weights, sets of a and b shingles with a
+    similarity of s differ in (a + b) * (1 - s) / (1 + s) of them.
     """
+    lowest, highest = (float(f(*idf.value[1], RARE_WEIGHT)) for f in (min, max))
+    plain = similarity / (similarity + highest / lowest * (1 - similarity))
     similarity = similarity / (similarity + RARE_WEIGHT * (1 - similarity))
     spark = members.sparkSession
     sizes = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
     members.join(mixed, "bucket").select("bucket", "id", "root", "largest").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    weights = shared_weights(texts.join(members.select("id").distinct(), "id", "left_semi"), idf)
+    texts = texts.join(members.select("id").distinct(), "id", "left_semi")
+    weights = shared_weights(texts, idf)
     reach = F.col("shared") * (1 + 1 / similarity) - F.col("weight") * (1 - 1e-9)
     weights = weights.select("id", "weight", reach.alias("reach")).where(F.col("reach") >= F.col("weight") * similarity)
-    members.join(weights, "id").write.parquet(f"{folder}/in-reach")
+    members.join(weights.join(difference_sketches(texts), "id"), "id").write.parquet(f"{folder}/in-reach")
     members = spark.read.parquet(f"{folder}/in-reach")
     # the largest class of a bucket needs no comparison with itself
     x, y = members.where("root <> largest").alias("x"), members.alias("y")
-    pairs = x.join(y, F.expr("x.bucket = y.bucket and x.root <> y.root and x.weight <= y.reach and y.weight <= x.reach"))
+    differ = " + ".join(f"bit_count(x.odd[{i}] ^ y.odd[{i}])" for i in range(SKETCH_BITS // 64))
+    pairs = x.join(y, F.expr("x.bucket = y.bucket and x.root <> y.root and x.weight <= y.reach and y.weight <= x.reach "
+                             f"and {differ} <= (x.n + y.n) * {(1 - plain) / (1 + plain) + 1e-9}D"))
     return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 

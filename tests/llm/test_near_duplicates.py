@@ -116,6 +116,22 @@ def test_comparing_the_rest_across_classes_loses_no_similar_pair(spark, tmp_path
     assert similar and similar <= got < across
 
 
+def test_texts_changed_in_different_places_are_not_compared(spark, tmp_path):
+    """Copies of one text with four made-up words each; only those changed in the same places are similar."""
+    rng = random.Random(5)
+    rows, places = [], [rng.sample(range(5, 195, 6), 4) for _ in range(60)]
+    for i in range(120):
+        copy = [f"w{k}" for k in range(200)]
+        for at in places[i // 2]:
+            copy[at] = f"own{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    texts = spark.createDataFrame(rows, "id long, text string").repartition(3)
+    idf = spark.sparkContext.broadcast(nd.shingle_weights(texts))
+    got = nd._pairs_across_classes(texts.selectExpr("7L bucket", "id", "id root"), texts, idf, 0.8, str(tmp_path / "rest"))
+    got = {(r.a, r.b) for r in got.collect()}
+    assert {(i, i + 1) for i in range(0, 120, 2)} <= got and len(got) < 300
+
+
 def test_long_chain_is_one_class(spark, tmp_path):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 90)], "a long, b long")
     got = {r.node: r.root for r in nd.connected_classes(edges, str(tmp_path / "c")).collect()}
