@@ -1,8 +1,9 @@
 """Finding the rows in which two large tables differ without joining them whole.
 
 Both sides are summed up in one digest per hash bucket, whatever the order of
-their rows.  Only buckets whose digests differ are joined row by row, so two
-equal tables cost one narrow pass each.
+their rows, so two equal tables cost one narrow pass each.  Only in buckets
+whose digests differ are rows compared, by a SHA-256 digest of their content, so
+wide columns are never shuffled, however many buckets differ.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ def bucket_digests(df: DataFrame, key: list[str], content: list[str], buckets: i
 
 def differing_buckets(a: DataFrame, b: DataFrame, key: list[str], content: list[str], buckets: int = BUCKETS) -> list[int]:
     """Buckets with another number of rows or other digests; at most ``buckets`` numbers."""
-    both = bucket_digests(a, key, content, buckets).exceptAll(bucket_digests(b, key, content, buckets))
-    other = bucket_digests(b, key, content, buckets).exceptAll(bucket_digests(a, key, content, buckets))
-    return sorted({r.bucket for r in both.union(other).select("bucket").collect()})
+    sums = lambda df, name: bucket_digests(df, key, content, buckets).select("bucket", F.struct("n", "d1", "d2").alias(name))
+    both = sums(a, "a").join(sums(b, "b"), "bucket", "full")
+    return sorted(r.bucket for r in both.where(~F.col("a").eqNullSafe(F.col("b"))).select("bucket").collect())
 
 
 def differing_keys(a: DataFrame, b: DataFrame, key: list[str], content: list[str], buckets: int = BUCKETS) -> DataFrame:
@@ -37,9 +38,10 @@ def differing_keys(a: DataFrame, b: DataFrame, key: list[str], content: list[str
     bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
 
     def side(df: DataFrame, name: str) -> DataFrame:
-        # the rows of a key as one sorted list: copies of a key are few
+        # the digests of a key's rows as one sorted list: copies of a key are few
         rows = df.where(bucket.isin(found)) if len(found) < buckets else df
-        return rows.groupBy(*key).agg(F.count("*").alias(f"n_{name}"), F.array_sort(F.collect_list(F.struct(*content))).alias(f"rows_{name}"))
+        rows = rows.select(*key, F.unhex(F.sha2(F.to_json(F.struct(*content)), 256)).alias("digest"))
+        return rows.groupBy(*key).agg(F.count("*").alias(f"n_{name}"), F.array_sort(F.collect_list("digest")).alias(f"rows_{name}"))
 
     both = side(a, "source").join(side(b, "copy"), key, "full")
     n, m = (F.coalesce(c, F.lit(0)).cast("long") for c in ("n_source", "n_copy"))

@@ -60,3 +60,12 @@ def test_differing_keys(spark):
     assert len(differing_buckets(a, b, ["k"], ["ids", "n"], 1024)) == 4
     got = {r.k: (r.status, r.n_source, r.n_copy) for r in differing_keys(a, b, ["k"], ["ids", "n"]).collect()}
     assert got == {3: ("lost", 1, 0), 5: ("changed", 1, 1), -1: ("added", 0, 1), 9: ("repeated", 1, 2)}
+
+
+def test_differing_keys_shuffle_no_wide_columns(spark):
+    a = spark.createDataFrame([(i, [i] * 3, 1) for i in range(20)], "k long, ids array<int>, n int")
+    found = differing_keys(a, a.withColumn("n", F.lit(2)), ["k"], ["ids", "n"], 4)
+    assert {r.status for r in found.collect()} == {"changed"} and found.count() == 20
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert grouped and not any("ids" in line for line in grouped)
