@@ -44,7 +44,8 @@ LETTER = np.zeros(256, bool)
 LETTER[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x97), *range(0x98, 0xB7), *range(0xB8, 0xC0)]] = True
 MARK = np.zeros(256, bool)
 MARK[[ord(c) for c in ".,;:!?"]] = True
-CACHED_WORDS = 2_000_000
+#: Words that a process remembers; a large corpus has many that occur once.
+CACHED_WORDS = 200_000
 
 
 class WordEncoder:
@@ -63,11 +64,22 @@ class WordEncoder:
         self.letters = Tokenizer.from_file(path)
         self.letters.normalizer = normalizers.Sequence([])
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.forget()
-
-    def forget(self) -> None:
         self.place: dict[int, int] = {}
-        self.begin, self.size, self.ids, self.used = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.uint32), 0
+        self.begin, self.size, self.slices = (np.zeros(1 << 16, np.int64) for _ in range(3))
+        self.ids, self.used = np.zeros(1 << 18, np.uint32), 0
+
+    def _forget_rare(self) -> None:
+        """Keep the words that came in most slices of text since they were last looked at, at most half of ``CACHED_WORDS``."""
+        n = len(self.place)
+        often = np.argsort(-self.slices[:n], kind="stable")[:CACHED_WORDS // 2]
+        kept = np.sort(often[self.slices[often] > 1])
+        # places were given in the order of the dictionary
+        self.place = {k: i for i, k in enumerate(np.fromiter(self.place, np.uint64, n)[kept].tolist())}
+        size, ends = self.size[kept], np.cumsum(self.size[kept])
+        self.used = int(size.sum())
+        self.ids[:self.used] = self.ids[np.repeat(self.begin[kept] - ends + size, size) + np.arange(self.used)]
+        self.begin[:len(kept)], self.size[:len(kept)] = ends - size, size
+        self.slices[:len(kept)], self.slices[len(kept):] = self.slices[kept] // 2, 0
 
     def _learn(self, keys: list[int], words: list[bytes]) -> None:
         for key, word in zip(keys, words):
@@ -75,7 +87,7 @@ class WordEncoder:
             ids = (self.letters if PLAIN.fullmatch(text) else self.whole).encode(text, add_special_tokens=False).ids
             k = self.place[key] = len(self.place)
             if k == len(self.begin):
-                self.begin, self.size = np.append(self.begin, np.zeros_like(self.begin)), np.append(self.size, np.zeros_like(self.size))
+                self.begin, self.size, self.slices = (np.append(a, np.zeros_like(a)) for a in (self.begin, self.size, self.slices))
             while self.used + len(ids) > len(self.ids):
                 self.ids = np.append(self.ids, np.zeros_like(self.ids))
             self.begin[k], self.size[k] = self.used, len(ids)
@@ -102,7 +114,7 @@ class WordEncoder:
 
         codes, keys = pd.factorize(word_hashes(data, starts, ends))
         if len(self.place) + len(keys) > CACHED_WORDS:
-            self.forget()
+            self._forget_rare()
         known = self.place
         keys = keys.tolist()
         new = [i for i, k in enumerate(keys) if k not in known]
@@ -111,7 +123,9 @@ class WordEncoder:
             seen[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
             raw = data.tobytes()
             self._learn([keys[i] for i in new], [raw[starts[j]:ends[j]] for j in seen[new].tolist()])
-        word = np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))[codes]
+        places = np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))
+        self.slices[places] += 1
+        word = places[codes]
         n = self.size[word]
         total = np.concatenate([[0], np.cumsum(n)])
         ids = self.ids[np.repeat(self.begin[word] - total[:-1], n) + np.arange(total[-1])]

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from seqprep.llm import token_files
 from seqprep.llm.token_files import Coder, WordEncoder, frequency_table, read_block, read_token_files, write_block, write_token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -31,6 +32,18 @@ def test_word_by_word_ids_are_those_of_whole_texts():
         assert [x.tolist() for x in np.split(ids, np.cumsum(n)[:-1])] == want
 
 
+def test_words_that_come_once_do_not_fill_the_memory(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 1000)
+    plain, e = Tokenizer.from_file(PATH), WordEncoder(PATH)
+    learnt, learn = [], e._learn
+    monkeypatch.setattr(e, "_learn", lambda keys, words: (learnt.extend(words), learn(keys, words)))
+    for i in range(50):
+        text = "often Always, " + " ".join(f"once{i}x{j}" for j in range(100))
+        assert e.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(e.place) <= 1000
+    assert learnt.count(b"often") == learnt.count(b"always") == 1
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 5000, 200_000])
 def test_block_round_trip(n):
     rng = np.random.default_rng(n)
