@@ -1,6 +1,7 @@
 """Operators on small rows built by the tests, including odd rows."""
 
 import math
+from datetime import datetime
 from fractions import Fraction
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seqprep.functions import draws
 from seqprep.operators import batching, masking, split
-from seqprep.operators.cells import latest_cells, usable_samples, validate_samples
+from seqprep.operators.cells import current_samples, latest_cells, usable_samples, validate_samples
 from seqprep.operators.count_model import context_top_k, fit_token_model, all_contexts
 from seqprep.operators.scoring import residue_model_factory, score_batches, top_k_lower_id
 from seqprep.sources.vocab import VocabError, load_vocab
@@ -236,3 +237,20 @@ def test_count_model_sums_to_one_and_top_k(spark):
         n_c = sum(v for (cc, _), v in pairs.items() if cc == c)
         p = {t: (pairs.get((c, t), 0) + q[t]) / (n_c + 1) for t in range(V)}
         assert top[c] == sorted(range(V), key=lambda t: (-p[t], -n_t[t], t))[:3]
+
+
+@pytest.mark.parametrize("vocab_size", [50, 1 << 15, 40_000])
+def test_current_samples_are_the_usable_latest_cells(spark, vocab_size):
+    day = lambda n: datetime(2026, 1, n)
+    rows = [
+        (1, [1, 2], 2, "a", day(1)), (1, [3, vocab_size - 1], 2, "b", day(2)), (1, [3, vocab_size - 1], 2, "b", day(2)),
+        (2, [1, 2], 2, "a", day(1)), (2, [1, vocab_size], 2, "a", day(2)),  # the latest version is unusable
+        (3, [1, vocab_size], 2, "a", day(1)), (3, [5], None, None, day(2)),
+        (4, None, None, "a", day(1)), (5, [], 0, "a", day(1)), (6, [1, None], 2, "a", day(1)), (7, [1, 2, 3, 4], 4, "a", day(1)), (8, [1], 2, "a", day(1)),
+    ]
+    df = spark.createDataFrame(rows, "cell_id long, input_ids array<int>, length int, tissue string, delivered_at timestamp")
+    cells = df.withColumns({"study_id": F.lit(1), "source_file": F.lit("f")})
+    got = current_samples(cells, vocab_size, 3, ("tissue",))
+    want = usable_samples(latest_cells(cells), vocab_size, 3, ("tissue",))
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert sorted(got.collect()) == sorted(want.collect()) and {r.sample_id for r in got.collect()} == {1, 3, 7}
