@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+PARTITIONS = "spark.sql.shuffle.partitions"
+#: Parts of the state for each core.  Every batch opens and saves all parts, however few rows it has.
+PARTS_PER_CORE = 2
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -25,11 +28,14 @@ def write_batch(path: str):
 def run_available(stream: DataFrame, write, checkpoint: str, output_mode: str = "update") -> None:
     """Pass every file available now to ``write(batch, batch_id)``, then stop; progress lives in ``checkpoint``.
 
-    State is kept in RocksDB, on disk, as it grows with the keys seen.
+    State is kept in RocksDB, on disk, as it grows with the keys seen.  A new
+    checkpoint gets a few parts of state for each core; later runs keep their number.
     """
-    conf = stream.sparkSession.conf
-    before = conf.get(STATE_STORE)
+    spark = stream.sparkSession
+    conf = spark.conf
+    before = {name: conf.get(name) for name in (STATE_STORE, PARTITIONS)}
     conf.set(STATE_STORE, ROCKSDB)
+    conf.set(PARTITIONS, min(int(before[PARTITIONS]), PARTS_PER_CORE * spark.sparkContext.defaultParallelism))
     try:
         q = (
             stream.writeStream.outputMode(output_mode)
@@ -40,7 +46,8 @@ def run_available(stream: DataFrame, write, checkpoint: str, output_mode: str =
         )
         q.awaitTermination()
     finally:
-        conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def current_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:

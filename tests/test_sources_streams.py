@@ -13,6 +13,7 @@ from seqprep.schemas import CELL_CORPUS
 from seqprep.sources import shards as SH
 from seqprep.sources.arrow_ipc import scan_arrow_corpus
 from seqprep.streaming import jobs as S
+from seqprep.streaming.changelog import run_available, write_batch
 
 
 def cells(spark, rows):
@@ -138,3 +139,18 @@ def test_incremental_counts_equal_a_one_shot_fit(spark):
             want[(-1 if pos == 0 else ids[pos - 1], t)] += 1
             want[(None, t)] += 1
     assert got == dict(want)
+
+
+def test_state_has_a_few_parts_for_each_core(spark, tmp_path):
+    name, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(name)
+    spark.range(9).write.parquet(f"{tmp_path}/in")
+    counts = spark.readStream.schema("id long").parquet(f"{tmp_path}/in").groupBy("id").count()
+    spark.conf.set(name, 10 * cores)
+    try:
+        run_available(counts, write_batch(f"{tmp_path}/out"), f"{tmp_path}/checkpoint")
+        assert spark.conf.get(name) == str(10 * cores)
+    finally:
+        spark.conf.set(name, before)
+    assert len([p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]) == 2 * cores
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 9
